@@ -28,13 +28,13 @@ def race_date(year: str | Column = "year", month: str | Column = "month", day: s
 def is_calendar_date(year: str | Column = "year", month: str | Column = "month", day: str | Column = "day") -> Column:
     """True when (2000 + year, month, day) names a real day; never fails."""
     text = F.format_string("%04d-%02d-%02d", full_year(year), as_col(month), as_col(day))
-    return F.coalesce(F.try_to_date(text, F.lit("yyyy-MM-dd")).isNotNull(), F.lit(False))
+    return F.coalesce(F.try_to_date(text, "yyyy-MM-dd").isNotNull(), F.lit(False))
 
 
 def is_yyyymmdd(c: str | Column) -> Column:
     """True when an integer is a valid yyyyMMdd date."""
     text = as_col(c).cast("string")
-    ok = text.rlike("^[0-9]{8}$") & F.try_to_date(text, F.lit("yyyyMMdd")).isNotNull()
+    ok = text.rlike("^[0-9]{8}$") & F.try_to_date(text, "yyyyMMdd").isNotNull()
     return F.coalesce(ok, F.lit(False))
 
 
