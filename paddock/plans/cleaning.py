@@ -57,19 +57,23 @@ def categorical_columns(df: DataFrame) -> list[str]:
     return encoding.text_columns(df, (*NON_CATEGORICAL_TEXT, "dob"))
 
 
-def clean(df: DataFrame, dictionary: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def clean(df: DataFrame, dictionary: DataFrame | None = None, keep_text: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """``(cleaned, dictionary)`` from current entries.
 
     Codes are fitted on the kept rows unless ``dictionary`` pins them.  The
     prepared rows are checkpointed once, since both the fit and the encoding
     read them.  The horse key is joined last, so the result stays partitioned
-    by it for the history windows.
+    by it for the history windows.  Each column of ``keep_text`` is also kept
+    as text, as ``_text_<col>``, for grouping on values a pinned dictionary
+    may lack.
     """
     prepared = materialize(prepare_entries(df))
     cats = categorical_columns(prepared)
     if dictionary is None:
         dictionary = encoding.fit_category_codes(prepared, cats)
-    return encoding.apply_codes(prepared, dictionary, cats, last="horse_name"), dictionary
+    texts = prepared.select("*", *[F.col(c).alias(f"_text_{c}") for c in keep_text])
+    encoded = encoding.apply_codes(texts, dictionary, cats, last="horse_name")
+    return encoded, dictionary
 
 
 def clean_entries(spark: SparkSession, folder: str) -> DataFrame:
