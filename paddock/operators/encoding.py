@@ -4,9 +4,10 @@ A dictionary is a DataFrame ``(column_name, value, code)``.  ``code`` is the
 number of distinct values of that column sorting before ``value`` in Unicode
 code-point order, which is Spark's default (binary) string order.  Fitting
 never brings values to the driver: codes come from a distributed sort
-(:func:`paddock.operators.ordering.dense_codes`).  Applying a dictionary is one
-left join per column; dictionaries of a size proven small are broadcast, a
-large one (such as the horse key) is joined by shuffle.
+(:func:`paddock.operators.ordering.dense_codes`).  Applying a dictionary
+depends on its counted size per column: a few dozen values become a literal
+map lookup, a size proven small is a broadcast join, and a large dictionary
+(such as the horse key) is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from paddock.session import materialize
 
 # Dictionaries with at most this many values for one column are broadcast.
 BROADCAST_CODES = 2_000_000
+# Dictionaries with at most this many values become a literal map in the plan:
+# no join and no broadcast job, and a lookup scans only a few entries.
+INLINE_CODES = 64
 
 
 def text_columns(df: DataFrame, exclude: Iterable[str] = NON_CATEGORICAL_TEXT) -> list[str]:
@@ -74,13 +78,24 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], token: str
     """Replace each value of ``cols`` by its dictionary code; unknown values become null.
 
     Nulls are read as ``token`` first.  A column whose dictionary holds at most
-    ``broadcast_limit`` values is joined by broadcast.  ``last`` names a column
-    to join after all others, so that a large shuffle join leaves the result
-    hash-partitioned by it for a later window.
+    ``INLINE_CODES`` values is looked up in a literal map; up to
+    ``broadcast_limit`` values it is joined by broadcast; beyond that by
+    shuffle.  ``last`` names a column to join after all others, so that a large
+    shuffle join leaves the result hash-partitioned by it for a later window.
     """
     sizes = dictionary_sizes(codes)
-    order = [c for c in cols if c != last] + ([last] if last in cols else [])
-    out = df
+    inline = [c for c in cols if sizes.get(c, 0) <= INLINE_CODES]
+    maps: dict[str, list] = {c: [] for c in inline}
+    if inline:
+        for r in codes.where(F.col("column_name").isin(inline)).collect():
+            maps[r["column_name"]] += [F.lit(r["value"]), F.lit(r["code"]).cast("int")]
+    out = df.select(*[
+        (F.try_element_at(F.create_map(*maps[c]), F.coalesce(F.col(c).cast("string"), F.lit(token))) if maps[c] else F.lit(None).cast("int")).alias(c)
+        if c in maps else F.col(c)
+        for c in df.columns
+    ])
+    joined = [c for c in cols if c not in maps]
+    order = [c for c in joined if c != last] + ([last] if last in joined else [])
     for c in order:
         d = codes.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
         if sizes.get(c, 0) <= broadcast_limit:
