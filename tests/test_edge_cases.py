@@ -40,9 +40,10 @@ def test_mapping_must_cover_every_column(spark):
         columns.apply_column_mapping(df, spark.createDataFrame([(1, "a"), (2, "a")], "position int, col_name string"))
 
 
-def test_csv_scan_fails_on_short_line(spark, tmp_path):
+@pytest.mark.parametrize("bad_line", ["2", "2,b,c"])
+def test_csv_scan_fails_on_wrong_field_count(spark, tmp_path, bad_line):
     path = tmp_path / "bad.csv"
-    path.write_text("x,y\n1,a\n2\n", encoding="utf-8")
+    path.write_text(f"x,y\n1,a\n{bad_line}\n", encoding="utf-8")
     from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
