@@ -7,8 +7,9 @@ after a stop, even one stopped in the middle of a write, replaces its own
 partial output instead of adding to it.  Progress lives in the stream's
 checkpoint; results are read back as views over the batch folders.
 
-* ``upsert_entries``: keeps a version table keyed by entry_id; its current
-  view holds the latest delivered version of each entry.
+* ``upsert_entries``: keeps a version table keyed by entry_id (merge on
+  read); its current view holds the latest delivered version of each entry,
+  so an older version arriving later never wins.
 * ``validate_stream``: routes failing rows with reasons to a quarantine table
   and passing rows to a clean table.
 * ``horse_form_stream`` / ``jockey_form_stream``: keep placing counts up to
@@ -87,15 +88,15 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 
 
 def upsert_handler(table: str) -> Callable[[DataFrame, int], None]:
-    """Keep, from each batch, only versions newer than what the table already holds for their entry."""
+    """Write the newest version of each entry in the batch to the version table.
+
+    The batch is never compared with what the table holds, so its cost does
+    not grow with the table: the current view keeps, per entry, the version
+    with the latest delivery time, whatever batch it came in.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = latest_versions(batch, ["entry_id"], "delivered_at")
-        held = batch_view(spark, table, RACE_ENTRY_SCHEMA).where(F.col(BATCH) != batch_id)
-        newest = held.join(fresh.select("entry_id"), "entry_id", "left_semi").groupBy("entry_id").agg(F.max("delivered_at").alias("_held"))
-        newer = fresh.join(newest, "entry_id", "left").where(F.col("_held").isNull() | (F.col("delivered_at") > F.col("_held"))).drop("_held")
-        write_batch(newer, table, batch_id)
+        write_batch(latest_versions(batch, ["entry_id"], "delivered_at"), table, batch_id)
 
     return handle
 
@@ -150,7 +151,7 @@ def horse_counts_handler(log: str, results: str) -> Callable[[DataFrame, int], N
         write_batch(batch, log, batch_id)
         versions = _horse(batch_view(spark, log, RACE_ENTRY_SCHEMA).drop(BATCH))
         mine = _horse(spark.read.parquet(f"{log.rstrip('/')}/{BATCH}={batch_id}"))
-        horses = touched(mine, versions.where(F.lit(True)), ["horse_key"])
+        horses = touched(mine, versions, ["horse_key"])
         cur = current_of(versions, horses, ["horse_key"])
         counts = cur.select("entry_id", *rolling.outcome_count_columns(["horse_key"], "date", "rank", prefix="horse"))
         write_batch(counts, results, batch_id)
