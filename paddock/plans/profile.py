@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.keys import compact_race_key
-from paddock.operators.encoding import category_values
-from paddock.operators.ordering import dense_codes
+from paddock.operators.encoding import apply_codes, fit_category_codes
 from paddock.plans.common import current, entries, stored_horse_key
 from paddock.racing import CATEGORICAL_COLUMNS, FILL_TOKEN
 
@@ -43,12 +42,14 @@ def category_cardinality_estimate(spark: SparkSession, folder: str) -> DataFrame
 
 
 def race_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Compact race keys (venue as its code) held by two or more distinct races."""
+    """Compact race keys (venue as its code) held by two or more distinct races.
+
+    Venues are coded like any category; the venue dictionary is joined by the
+    size-checked lookup, since new venues keep arriving with new rows.
+    """
     df = entries(spark, folder)
-    place_codes = dense_codes(category_values(df, ["place"]), "column_name", "value", "place_code").select(
-        F.col("value").alias("place"), "place_code"
-    )
+    places = fit_category_codes(df, ["place"])
     races = df.select("year", "month", "day", "place", "race_num").distinct()
-    coded = races.join(F.broadcast(place_codes), "place", "left")
-    keyed = coded.select(compact_race_key("year", "month", "day", "place_code", "race_num").alias("race_key"))
+    coded = apply_codes(races, places, ["place"])
+    keyed = coded.select(compact_race_key("year", "month", "day", "place", "race_num").alias("race_key"))
     return keyed.groupBy("race_key").agg(F.count(F.lit(1)).alias("races")).where(F.col("races") > 1)
