@@ -174,8 +174,9 @@ def test_typed_csv_layout(spark, tmp_path):
     folder, line = csv.write_typed_csv(df, "t", str(tmp_path), dt.datetime(2020, 1, 2, 3))
     assert folder.endswith("t_2020_01_02_03")
     parts = [p for p in os.listdir(folder) if p.endswith(".csv")]
-    text = "".join(open(os.path.join(folder, p), encoding="utf-8").read() for p in parts)
-    assert text.splitlines()[:3] == ["date,rank,x", "object,int64,float64", "2019_01_05,1,1.5"]
+    files = [open(os.path.join(folder, p), encoding="utf-8").read().splitlines() for p in parts]
+    assert all(lines[:2] == ["date,rank,x", "object,int64,float64"] for lines in files)
+    assert [line for lines in files for line in lines[2:]] == ["2019_01_05,1,1.5"]
 
 
 def test_current_version_replaces_older_ones(spark):
@@ -200,3 +201,15 @@ def test_clean_encodes_after_filters(spark):
 def test_clean_fails_on_bad_margin(spark):
     with pytest.raises(Exception):
         clean(entries(spark, [{"time_diff": "----"}]))[0].collect()
+
+
+def test_typed_csv_read_rejects_mixed_type_lines(spark, tmp_path):
+    first = spark.createDataFrame([(1, "a")], "n bigint, s string")
+    second = spark.createDataFrame([(None, "b")], "n bigint, s string")
+    folder, _ = csv.write_typed_csv(first, "t", str(tmp_path / "a"), dt.datetime(2020, 1, 1, 0))
+    other, _ = csv.write_typed_csv(second, "t", str(tmp_path / "b"), dt.datetime(2020, 1, 1, 0))
+    for name in os.listdir(other):
+        if name.endswith(".csv"):
+            os.link(os.path.join(other, name), os.path.join(folder, "x-" + name))
+    with pytest.raises(ValueError):
+        csv.read_typed_csv(spark, folder)
