@@ -18,6 +18,10 @@ from paddock.functions.dates import epoch_day
 from paddock.operators.ordering import global_positions
 from paddock.racing import CAP_MARGIN, HISTORY_DEPTH
 
+# Entities with more rows than this are not sorted in one task: the jobs switch
+# to the position-based history (``position_history``), which splits them.
+HOT_GROUP_ROWS = 2_000_000
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
@@ -64,10 +68,13 @@ def latest_per_entity(df: DataFrame, keys: Sequence[str], date: str, tiebreak: S
     cap of zero or less keeps nothing.  Pass ``cap`` to pin it, as a daily
     append must.
     """
+    m = largest_group(df, keys)
     if cap is None:
-        m = max_group_size(df, keys).first()["max_rows"]
-        cap = (m or 0) - margin
-    ranked = df.withColumn("_recent", recency_position(keys, date, tiebreak))
+        cap = m - margin
+    if m > HOT_GROUP_ROWS:
+        ranked = position_recency(df, keys, date, tiebreak)
+    else:
+        ranked = df.withColumn("_recent", recency_position(keys, date, tiebreak))
     return ranked.where(F.col("_recent") <= F.lit(cap)).drop("_recent")
 
 
@@ -124,3 +131,66 @@ def union_slices(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def position_history(df: DataFrame, keys: Sequence[str], date: str, cols: Sequence[str], depth: int = HISTORY_DEPTH, tiebreak: Sequence[str] = ("entry_id",), prefix: str = "p_", recent: str | None = "_recent") -> DataFrame:
+    """History slots, day gaps and recency position without a per-entity sort.
+
+    Gives the same columns as :func:`history_slots`, :func:`gap_columns` and
+    :func:`recency_position`, for entities too large for one task.  Every row
+    gets a global position in (keys, day, tie-breaker) order from a range
+    partitioned sort, which splits a hot entity over many tasks.  A row feeds
+    the ``depth + 1`` rows after it; each fed value is joined to its target
+    by position, which is unique, so no shuffle here is skewed.  The recency
+    position comes from the entity's last position, a per-entity aggregate.
+    """
+    seen = list(dict.fromkeys(cols))
+    ranked = global_positions(df, [F.col(k) for k in keys] + [epoch_day(date), *_cols(tiebreak)], out="_pos")
+    owners = ranked.select(F.col("_pos").alias("_target"), *[F.col(k).alias(f"_tk_{k}") for k in keys])
+    fed = ranked.select(
+        *[F.col(k).alias(f"_sk_{k}") for k in keys],
+        F.struct(*_cols(seen), F.col(date).alias("_date")).alias("_vals"),
+        F.explode(F.sequence(F.lit(1), F.lit(depth + 1))).alias("_back"),
+        "_pos",
+    ).withColumn("_target", F.col("_pos") + F.col("_back"))
+    same = None
+    for k in keys:
+        part = F.col(f"_sk_{k}").eqNullSafe(F.col(f"_tk_{k}"))
+        same = part if same is None else same & part
+    matched = fed.join(owners, "_target").where(same)
+    slots = matched.groupBy("_target").pivot("_back", list(range(1, depth + 2))).agg(F.first("_vals"))
+    out = ranked.join(slots, ranked["_pos"] == slots["_target"], "left")
+    extra = [F.col(f"`{i + 1}`").getField(c).alias(f"{prefix}{c}_{i}") for i in range(depth) for c in seen]
+    dates = [F.col(date)] + [F.col(f"`{i}`").getField("_date") for i in range(1, depth + 2)]
+    gaps = [F.datediff(dates[i], dates[i + 1]).alias(f"{prefix}days_{i}") for i in range(depth)]
+    result = out.select(*df.columns, "_pos", *extra, *gaps)
+    if recent:
+        result = _with_recency(result, ranked, keys, recent)
+    return result.drop("_pos")
+
+
+def _with_recency(rows: DataFrame, ranked: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+    """Add ``out`` = entity's last position - row position + 1 (one aggregate row per entity)."""
+    last = ranked.groupBy(*keys).agg(F.max("_pos").alias("_last")).select(*[F.col(k).alias(f"_lk_{k}") for k in keys], "_last")
+    cond = None
+    for k in keys:
+        part = F.col(k).eqNullSafe(F.col(f"_lk_{k}"))
+        cond = part if cond is None else cond & part
+    joined = rows.join(last, cond, "left")
+    return joined.select(*rows.columns, (F.col("_last") - F.col("_pos") + 1).alias(out))
+
+
+def position_recency(df: DataFrame, keys: Sequence[str], date: str, tiebreak: Sequence[str] = ("entry_id",), out: str = "_recent") -> DataFrame:
+    """Recency position (1 = latest by date, tie-breaker) without a per-entity sort."""
+    ranked = global_positions(df, [F.col(k) for k in keys] + [epoch_day(date), *_cols(tiebreak)], out="_pos")
+    return _with_recency(ranked, ranked, keys, out).drop("_pos")
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest entity: a partial aggregate, safe however hot a key is."""
+    return max_group_size(df, keys).first()["max_rows"] or 0
+
+
+def is_hot(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
+    """True when some entity has more rows than one task should sort."""
+    return largest_group(df, keys) > (HOT_GROUP_ROWS if limit is None else limit)

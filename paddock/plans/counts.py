@@ -22,9 +22,15 @@ def last_start_and_place_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Usable current entries only.  The previous race comes from a lag on
     (date, entry_id); the counts from range frames on the race day, so the
-    horse is shuffled and sorted once for both.
+    horse is shuffled and sorted once for both.  When one horse holds more
+    rows than a task should sort, the lag comes from global positions and the
+    counts from per-day totals instead, with the same results.
     """
     df = keyed(usable_entries(current(spark, folder)), loose_horse_key()).select("entry_id", "horse_key", "date", "rank")
+    if history.is_hot(df, HORSE):
+        last = history.position_history(df, HORSE, "date", ["rank"], 1, recent=None)
+        counted = rolling.pair_outcome_counts(last, HORSE, "date", prefix="horse")
+        return counted.select("entry_id", "date", "p_rank_0", "p_days_0", *place_columns("horse"))
     w = history.ascending(HORSE, "date")
     return df.select(
         "entry_id",
@@ -71,4 +77,6 @@ def trailing_sum(spark: SparkSession, folder: str) -> DataFrame:
 def entity_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The horse's first, second and third places over four horizons, excluding the race day."""
     df = keyed(current(spark, folder)).select("entry_id", "horse_key", "date", "rank")
+    if history.is_hot(df, HORSE):
+        return rolling.pair_outcome_counts(df, HORSE, "date", prefix="horse").select("entry_id", *place_columns("horse"))
     return df.select("entry_id", *rolling.outcome_count_columns(HORSE, "date", "rank"))

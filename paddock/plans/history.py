@@ -25,12 +25,17 @@ def latest_per_entity(spark: SparkSession, folder: str) -> DataFrame:
 def event_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """p_days_0..9: days between the entry and the horse's consecutive earlier races."""
     df = keyed(current(spark, folder)).select("entry_id", "horse_key", "date")
+    gaps = [f"p_days_{i}" for i in range(history.HISTORY_DEPTH)]
+    if history.is_hot(df, HORSE):
+        return history.position_history(df, HORSE, "date", [], recent=None).select("entry_id", *gaps)
     return df.select("entry_id", *history.gap_columns(HORSE, "date"))
 
 
 def prior_event_join(spark: SparkSession, folder: str) -> DataFrame:
     """p_rank_0, p_date_0: rank and date of the horse's previous entry."""
     df = keyed(current(spark, folder)).select("entry_id", "horse_key", "date", "rank")
+    if history.is_hot(df, HORSE):
+        return history.position_history(df, HORSE, "date", ["rank", "date"], 1, recent=None).select("entry_id", "p_rank_0", "p_date_0")
     return history.prior_event_join(df, HORSE, "date", ["rank", "date"]).select("entry_id", "p_rank_0", "p_date_0")
 
 

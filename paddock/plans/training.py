@@ -14,7 +14,10 @@ Stage order keeps the wide table from ever being shuffled:
    not model inputs.
 
 Horse and pair windows group on the key *text*, not on its code, so rows
-whose values a pinned dictionary lacks still find their own history.
+whose values a pinned dictionary lacks still find their own history.  When one
+horse holds more rows than a task should sort, steps 2 and 4 use global
+positions and per-day totals instead of per-horse windows, with the same
+results.
 """
 
 from __future__ import annotations
@@ -67,13 +70,19 @@ def build_training_table(
     cleaned, _ = clean(current_rows, dictionary, KEEP_TEXT)
     base = materialize(cleaned.withColumn("date", race_date()))
 
+    # The largest horse decides whether one task may sort a horse's rows.
+    largest = history.largest_group(base, HORSE)
+    hot = largest > history.HOT_GROUP_ROWS
+
     # Narrow branch: recency position, cap, jockey-surface counts, earliest date.
-    narrow = base.select("entry_id", *HORSE, *PAIR, "date", "rank").withColumn("_n", history.entity_rows(HORSE)).withColumn(
-        "_recent", history.recency_position(HORSE, "date")
-    )
+    narrow = base.select("entry_id", *HORSE, *PAIR, "date", "rank")
+    if hot:
+        narrow = history.position_recency(narrow, HORSE, "date")
+    else:
+        narrow = narrow.withColumn("_recent", history.recency_position(HORSE, "date"))
     narrow = materialize(narrow)
     if cap is None:
-        cap = (narrow.agg(F.max("_n")).first()[0] or 0) - margin
+        cap = largest - margin
     capped = narrow.where(F.col("_recent") <= cap)
     if start is None:
         start = capped.agg(F.min("date")).first()[0]
@@ -81,12 +90,18 @@ def build_training_table(
     pair_feats = rolling.day_count_features(days, PAIR, "date", prefix="jockey_field")
     with_pairs = rolling.attach_by_key(base, pair_feats, [*PAIR, "date"])
 
-    # One shuffle by horse: slots, gaps, cap, then horse counts.
-    slots = history.history_slots(HORSE, "date", SLOT_COLUMNS, depth)
-    gaps = history.gap_columns(HORSE, "date", depth)
-    wide = with_pairs.select("*", *slots, *gaps, history.recency_position(HORSE, "date").alias("order"))
-    wide = wide.where(F.col("order") <= cap)
-    wide = wide.select("*", *rolling.outcome_count_columns(HORSE, "date", "rank", prefix="horse"))
+    if hot:
+        # Positions instead of a per-horse sort; counts from per-day totals.
+        wide = history.position_history(with_pairs, HORSE, "date", SLOT_COLUMNS, depth, recent="order")
+        wide = wide.where(F.col("order") <= cap)
+        wide = rolling.pair_outcome_counts(wide, HORSE, "date", prefix="horse")
+    else:
+        # One shuffle by horse: slots, gaps, cap, then horse counts.
+        slots = history.history_slots(HORSE, "date", SLOT_COLUMNS, depth)
+        gaps = history.gap_columns(HORSE, "date", depth)
+        wide = with_pairs.select("*", *slots, *gaps, history.recency_position(HORSE, "date").alias("order"))
+        wide = wide.where(F.col("order") <= cap)
+        wide = wide.select("*", *rolling.outcome_count_columns(HORSE, "date", "rank", prefix="horse"))
 
     wide = wide.withColumn("race_key", compact_race_key("year", "month", "day", "place", "race_num", sep="_"))
     if start is None:
