@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.dates import epoch_day
 from paddock.operators.ordering import global_positions
+from paddock.operators.rolling import attach_by_key
 from paddock.racing import CAP_MARGIN, HISTORY_DEPTH
 
 # Entities with more rows than this are not sorted in one task: the jobs switch
@@ -194,3 +195,15 @@ def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
 def is_hot(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
     """True when some entity has more rows than one task should sort."""
     return largest_group(df, keys) > (HOT_GROUP_ROWS if limit is None else limit)
+
+
+def recency_rank_by_day(df: DataFrame, keys: Sequence[str], date: str, out: str = "order") -> DataFrame:
+    """:func:`recency_rank` through per-day row counts, for entities too large for one task.
+
+    The rank of a day is the number of the entity's rows on later days plus
+    the mean of the positions its own rows share: later + (rows + 1) / 2.
+    """
+    per_day = df.groupBy(*keys, date).agg(F.count(F.lit(1)).alias("_rows"))
+    later = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(epoch_day(date).desc()).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = per_day.select(*keys, date, (F.coalesce(later, F.lit(0)) + (F.col("_rows") + 1) / 2.0).alias(out))
+    return attach_by_key(df, ranks, [*keys, date])

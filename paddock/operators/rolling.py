@@ -111,3 +111,13 @@ def pair_outcome_counts(df: DataFrame, keys: Sequence[str], date: str, outcome:
     out = attach_by_key(df, feats, [*keys, date], broadcast_rows)
     names = [count_name(prefix, r, n) for r in range(1, top + 1) for n in horizons]
     return out.select(*df.columns, *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in names])
+
+
+def trailing_sum_by_day(df: DataFrame, keys: Sequence[str], date: str, col: str, days: int, out: str | None = None, broadcast_rows: int = BROADCAST_DAY_ROWS) -> DataFrame:
+    """:func:`trailing_sum` through per-day totals, for keys too large for one task."""
+    out = out or f"{col}_last{days}D"
+    totals = df.groupBy(*keys, date).agg(F.sum(F.col(col).cast("double")).alias("_day_total"))
+    frame = F.sum("_day_total").over(trailing_frame(keys, date, days))
+    feats = totals.select(*keys, date, F.coalesce(frame, F.lit(0.0)).alias(out))
+    joined = attach_by_key(df, feats, [*keys, date], broadcast_rows)
+    return joined.select(*df.columns, F.coalesce(F.col(out), F.lit(0.0)).alias(out))

@@ -71,6 +71,8 @@ def attach_features(spark: SparkSession, folder: str) -> DataFrame:
 def trailing_sum(spark: SparkSession, folder: str) -> DataFrame:
     """prize_last90D: the horse's prize money over the 89 days before the race day."""
     df = keyed(current(spark, folder)).select("entry_id", "horse_key", "date", "prize")
+    if history.is_hot(df, HORSE):
+        return rolling.trailing_sum_by_day(df, HORSE, "date", "prize", 90, "prize_last90D").select("entry_id", "prize_last90D")
     return rolling.trailing_sum(df, HORSE, "date", "prize", 90, "prize_last90D").select("entry_id", "prize_last90D")
 
 

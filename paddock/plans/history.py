@@ -13,7 +13,10 @@ HORSE = ["horse_key"]
 
 def recency_rank(spark: SparkSession, folder: str) -> DataFrame:
     """order: 1 for the horse's latest date, tied dates sharing their mean position."""
-    return history.recency_rank(keyed(current(spark, folder)), HORSE, "date").select("entry_id", "order")
+    df = keyed(current(spark, folder))
+    if history.is_hot(df, HORSE):
+        return history.recency_rank_by_day(df, HORSE, "date").select("entry_id", "order")
+    return history.recency_rank(df, HORSE, "date").select("entry_id", "order")
 
 
 def latest_per_entity(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ JOBS = [
     history_jobs.latest_per_entity,
     counts.last_start_and_place_counts,
     counts.entity_outcome_counts,
+    counts.trailing_sum,
+    history_jobs.recency_rank,
 ]
 
 
