@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paddock.functions.dates import race_date
 from paddock.functions.keys import horse_key
-from paddock.operators import rolling
+from paddock.operators import history, rolling
 from paddock.operators.validation import split_entries
 from paddock.operators.versions import latest_versions
 from paddock.racing import FILL_TOKEN, HORIZONS
@@ -153,7 +153,12 @@ def horse_counts_handler(log: str, results: str) -> Callable[[DataFrame, int], N
         mine = _horse(spark.read.parquet(f"{log.rstrip('/')}/{BATCH}={batch_id}"))
         horses = touched(mine, versions, ["horse_key"])
         cur = current_of(versions, horses, ["horse_key"])
-        counts = cur.select("entry_id", *rolling.outcome_count_columns(["horse_key"], "date", "rank", prefix="horse"))
+        if history.is_hot(cur, ["horse_key"]):
+            names = [rolling.count_name("horse", r, n) for r in (1, 2, 3) for n in HORIZONS]
+            rows = cur.select("entry_id", "horse_key", "date", "rank")
+            counts = rolling.pair_outcome_counts(rows, ["horse_key"], "date", prefix="horse").select("entry_id", *names)
+        else:
+            counts = cur.select("entry_id", *rolling.outcome_count_columns(["horse_key"], "date", "rank", prefix="horse"))
         write_batch(counts, results, batch_id)
 
     return handle
