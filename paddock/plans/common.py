@@ -8,6 +8,7 @@ from paddock.functions.dates import race_date
 from paddock.functions.keys import horse_key
 from paddock.functions.text import as_col
 from paddock.operators.filters import usable_entries
+from paddock.operators.history import is_hot
 from paddock.operators.versions import current_entries as latest_entries
 from paddock.racing import FILL_TOKEN
 from paddock.sources import tables
@@ -50,3 +51,12 @@ def usable_current(spark: SparkSession, folder: str) -> DataFrame:
     return usable_entries(current(spark, folder))
 
 
+
+
+def hot_horses(spark: SparkSession, folder: str, key: Column | None = None) -> bool:
+    """True when some horse holds more delivered rows than one task should sort.
+
+    Delivered rows bound current rows from above, so the check scans only the
+    key columns of the stored table, with a partial aggregate and no dedupe.
+    """
+    return is_hot(keyed(entries(spark, folder), key).select("horse_key"), ["horse_key"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import history, rolling
 from paddock.operators.filters import usable_entries
-from paddock.plans.common import current, entries, keyed, loose_horse_key, with_date
+from paddock.plans.common import current, entries, hot_horses, keyed, loose_horse_key, with_date
 
 HORSE = ["horse_key"]
 PAIR = ["jockey", "field"]
@@ -27,7 +27,7 @@ def last_start_and_place_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts from per-day totals instead, with the same results.
     """
     df = keyed(usable_entries(current(spark, folder)), loose_horse_key()).select("entry_id", "horse_key", "date", "rank")
-    if history.is_hot(df, HORSE):
+    if hot_horses(spark, folder, loose_horse_key()):
         last = history.position_history(df, HORSE, "date", ["rank"], 1, recent=None)
         counted = rolling.pair_outcome_counts(last, HORSE, "date", prefix="horse")
         return counted.select("entry_id", "date", "p_rank_0", "p_days_0", *place_columns("horse"))
@@ -71,7 +71,7 @@ def attach_features(spark: SparkSession, folder: str) -> DataFrame:
 def trailing_sum(spark: SparkSession, folder: str) -> DataFrame:
     """prize_last90D: the horse's prize money over the 89 days before the race day."""
     df = keyed(current(spark, folder)).select("entry_id", "horse_key", "date", "prize")
-    if history.is_hot(df, HORSE):
+    if hot_horses(spark, folder):
         return rolling.trailing_sum_by_day(df, HORSE, "date", "prize", 90, "prize_last90D").select("entry_id", "prize_last90D")
     return rolling.trailing_sum(df, HORSE, "date", "prize", 90, "prize_last90D").select("entry_id", "prize_last90D")
 
@@ -79,6 +79,6 @@ def trailing_sum(spark: SparkSession, folder: str) -> DataFrame:
 def entity_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The horse's first, second and third places over four horizons, excluding the race day."""
     df = keyed(current(spark, folder)).select("entry_id", "horse_key", "date", "rank")
-    if history.is_hot(df, HORSE):
+    if hot_horses(spark, folder):
         return rolling.pair_outcome_counts(df, HORSE, "date", prefix="horse").select("entry_id", *place_columns("horse"))
     return df.select("entry_id", *rolling.outcome_count_columns(HORSE, "date", "rank"))

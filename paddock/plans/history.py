@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import history
-from paddock.plans.common import current, entries, keyed
+from paddock.plans.common import current, entries, hot_horses, keyed
 
 HORSE = ["horse_key"]
 
@@ -14,7 +14,7 @@ HORSE = ["horse_key"]
 def recency_rank(spark: SparkSession, folder: str) -> DataFrame:
     """order: 1 for the horse's latest date, tied dates sharing their mean position."""
     df = keyed(current(spark, folder))
-    if history.is_hot(df, HORSE):
+    if hot_horses(spark, folder):
         return history.recency_rank_by_day(df, HORSE, "date").select("entry_id", "order")
     return history.recency_rank(df, HORSE, "date").select("entry_id", "order")
 
@@ -29,7 +29,7 @@ def event_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """p_days_0..9: days between the entry and the horse's consecutive earlier races."""
     df = keyed(current(spark, folder)).select("entry_id", "horse_key", "date")
     gaps = [f"p_days_{i}" for i in range(history.HISTORY_DEPTH)]
-    if history.is_hot(df, HORSE):
+    if hot_horses(spark, folder):
         return history.position_history(df, HORSE, "date", [], recent=None).select("entry_id", *gaps)
     return df.select("entry_id", *history.gap_columns(HORSE, "date"))
 
@@ -37,7 +37,7 @@ def event_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def prior_event_join(spark: SparkSession, folder: str) -> DataFrame:
     """p_rank_0, p_date_0: rank and date of the horse's previous entry."""
     df = keyed(current(spark, folder)).select("entry_id", "horse_key", "date", "rank")
-    if history.is_hot(df, HORSE):
+    if hot_horses(spark, folder):
         return history.position_history(df, HORSE, "date", ["rank", "date"], 1, recent=None).select("entry_id", "p_rank_0", "p_date_0")
     return history.prior_event_join(df, HORSE, "date", ["rank", "date"]).select("entry_id", "p_rank_0", "p_date_0")
 
