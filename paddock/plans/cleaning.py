@@ -83,7 +83,8 @@ def clean_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each categorical text value replaced by its code among the column's sorted distinct values."""
-    df = materialize(entries(spark, folder))
+    # The stored table is read twice (fit, then encode): a scan is cheaper than a copy.
+    df = entries(spark, folder)
     encoded, _ = encoding.label_encode(df, CATEGORICAL_COLUMNS)
     return encoded.select("entry_id", "delivered_at", *CATEGORICAL_COLUMNS)
 
