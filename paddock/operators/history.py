@@ -5,6 +5,11 @@ the race day then a unique tie-breaker, so the table is shuffled once by
 entity and each horse's few dozen races are sorted together.  Windows that
 share the partitioning and lead with the same ordering share the shuffle and
 the sort.
+
+An entity too large for one task (more than ``HOT_GROUP_ROWS`` rows) goes
+through the position-based operators at the end of the module instead: a
+range-partitioned global order, joins on unique positions and per-day
+totals, which give the same columns and values.
 """
 
 from __future__ import annotations
