@@ -74,7 +74,7 @@ def dictionary_sizes(codes: DataFrame) -> dict[str, int]:
     return {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], token: str = FILL_TOKEN, broadcast_limit: int = BROADCAST_CODES, last: str | None = None) -> DataFrame:
+def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], token: str = FILL_TOKEN, broadcast_limit: int | None = None, last: str | None = None, join_on: dict[str, str] | None = None) -> DataFrame:
     """Replace each value of ``cols`` by its dictionary code; unknown values become null.
 
     Nulls are read as ``token`` first.  A column whose dictionary holds at most
@@ -82,7 +82,12 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], token: str
     ``broadcast_limit`` values it is joined by broadcast; beyond that by
     shuffle.  ``last`` names a column to join after all others, so that a large
     shuffle join leaves the result hash-partitioned by it for a later window.
+    ``join_on`` maps a column to a never-null column holding the same text,
+    which the join then uses as its key, so that a later window on that
+    column reuses the join's partitioning.
     """
+    join_on = join_on or {}
+    broadcast_limit = BROADCAST_CODES if broadcast_limit is None else broadcast_limit
     sizes = dictionary_sizes(codes)
     inline = [c for c in cols if sizes.get(c, 0) <= INLINE_CODES]
     maps: dict[str, list] = {c: [] for c in inline}
@@ -100,9 +105,12 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], token: str
         d = codes.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
         if sizes.get(c, 0) <= broadcast_limit:
             d = F.broadcast(d)
-        key = F.coalesce(F.col(c).cast("string"), F.lit(token))
-        out = out.withColumn(f"_k_{c}", key).join(d, F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left")
-        out = out.withColumn(c, F.col(f"_code_{c}")).drop(f"_k_{c}", f"_v_{c}", f"_code_{c}")
+        if c in join_on:
+            out = out.join(d, F.col(join_on[c]) == F.col(f"_v_{c}"), "left")
+        else:
+            key = F.coalesce(F.col(c).cast("string"), F.lit(token))
+            out = out.withColumn(f"_k_{c}", key).join(d, F.col(f"_k_{c}") == F.col(f"_v_{c}"), "left").drop(f"_k_{c}")
+        out = out.withColumn(c, F.col(f"_code_{c}")).drop(f"_v_{c}", f"_code_{c}")
     return out.select(*df.columns)
 
 

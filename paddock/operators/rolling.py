@@ -85,7 +85,7 @@ def day_count_features(days: DataFrame, keys: Sequence[str], date: str, horizons
     return days.select(*keys, date, *cols)
 
 
-def attach_by_key(df: DataFrame, features: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_DAY_ROWS) -> DataFrame:
+def attach_by_key(df: DataFrame, features: DataFrame, keys: Sequence[str], broadcast_rows: int | None = None) -> DataFrame:
     """Left-join per-key features to every row; null keys match null keys.
 
     ``features`` holds one row per key, so no row is lost or multiplied.  It is
@@ -94,7 +94,7 @@ def attach_by_key(df: DataFrame, features: DataFrame, keys: Sequence[str], broad
     splits the partitions of hot keys.
     """
     feats = materialize(features)
-    if feats.count() <= broadcast_rows:
+    if feats.count() <= (BROADCAST_DAY_ROWS if broadcast_rows is None else broadcast_rows):
         feats = F.broadcast(feats)
     renamed = feats.select(*[F.col(c).alias(f"_fk_{c}") for c in keys], *[c for c in feats.columns if c not in keys])
     cond = None
@@ -104,7 +104,7 @@ def attach_by_key(df: DataFrame, features: DataFrame, keys: Sequence[str], broad
     return df.join(renamed, cond, "left").drop(*[f"_fk_{c}" for c in keys])
 
 
-def pair_outcome_counts(df: DataFrame, keys: Sequence[str], date: str, outcome: str = "rank", horizons: Sequence[int] = HORIZONS, top: int = TOP_PLACES, prefix: str = "jockey_field", broadcast_rows: int = BROADCAST_DAY_ROWS) -> DataFrame:
+def pair_outcome_counts(df: DataFrame, keys: Sequence[str], date: str, outcome: str = "rank", horizons: Sequence[int] = HORIZONS, top: int = TOP_PLACES, prefix: str = "jockey_field", broadcast_rows: int | None = None) -> DataFrame:
     """Per-row counts of the key's places over each horizon, excluding every row of the same day."""
     days = daily_totals(df, keys, date, outcome, top)
     feats = day_count_features(days, keys, date, horizons, top, prefix)
@@ -113,7 +113,7 @@ def pair_outcome_counts(df: DataFrame, keys: Sequence[str], date: str, outcome:
     return out.select(*df.columns, *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in names])
 
 
-def trailing_sum_by_day(df: DataFrame, keys: Sequence[str], date: str, col: str, days: int, out: str | None = None, broadcast_rows: int = BROADCAST_DAY_ROWS) -> DataFrame:
+def trailing_sum_by_day(df: DataFrame, keys: Sequence[str], date: str, col: str, days: int, out: str | None = None, broadcast_rows: int | None = None) -> DataFrame:
     """:func:`trailing_sum` through per-day totals, for keys too large for one task."""
     out = out or f"{col}_last{days}D"
     totals = df.groupBy(*keys, date).agg(F.sum(F.col(col).cast("double")).alias("_day_total"))

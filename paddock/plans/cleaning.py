@@ -72,7 +72,8 @@ def clean(df: DataFrame, dictionary: DataFrame | None = None, keep_text: Sequenc
     if dictionary is None:
         dictionary = encoding.fit_category_codes(prepared, cats)
     texts = prepared.select("*", *[F.col(c).alias(f"_text_{c}") for c in keep_text])
-    encoded = encoding.apply_codes(texts, dictionary, cats, last="horse_name")
+    join_on = {"horse_name": "_text_horse_name"} if "horse_name" in keep_text else None
+    encoded = encoding.apply_codes(texts, dictionary, cats, last="horse_name", join_on=join_on)
     return encoded, dictionary
 
 

@@ -2,8 +2,9 @@
 
 Stage order keeps the wide table from ever being shuffled:
 
-1. Clean and encode the current entries and add the race date; this base is
-   checkpointed, since several branches read it.
+1. Clean and encode the current entries and add the race date.  The cleaned
+   rows and the dictionary are checkpointed; the encoded base is a plan over
+   them, so that its horse-key join and the horse windows share a shuffle.
 2. On a narrow branch (keys, date, rank) number each horse's rows from the
    latest, apply the entry cap, count the jockey-surface placings of the capped
    rows per day and take the earliest capped date.
@@ -67,8 +68,11 @@ def build_training_table(
     ``dictionary``, ``cap`` and ``start`` (the earliest date the warm-up is
     measured from) are fitted on the input unless pinned.
     """
+    # Not checkpointed: its input and the dictionary already are, and left as a
+    # plan, a shuffle join on the horse key shares its partitioning with the
+    # horse windows below.
     cleaned, _ = clean(current_rows, dictionary, KEEP_TEXT)
-    base = materialize(cleaned.withColumn("date", race_date()))
+    base = cleaned.withColumn("date", race_date())
 
     # The largest horse decides whether one task may sort a horse's rows.
     largest = history.largest_group(base, HORSE)
