@@ -15,12 +15,14 @@ checkpoint; results are read back as views over the batch folders.
 * ``horse_form_stream`` / ``jockey_form_stream``: keep placing counts up to
   date.  A batch recomputes the counts of every entry its rows can change: all
   entries of a touched horse, or the entries of a touched jockey-surface pair
-  dated within the longest horizon after a touched day.  The latest result
-  row of an entry is its current value.
+  dated within the longest horizon after a touched day, reading that pair's
+  rows only within a horizon around the touched days.  The latest result row
+  of an entry is its current value.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paddock.functions.dates import race_date
+from paddock.functions.dates import CENTURY, race_date
 from paddock.functions.keys import horse_key
 from paddock.operators import history, rolling
 from paddock.operators.validation import split_entries
@@ -48,9 +50,12 @@ def delivery_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet"
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one batch's rows to its own folder of ``table``, replacing a partial earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table.rstrip('/')}/{BATCH}={batch_id}")
 
 
 def batch_view(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -138,11 +143,18 @@ def touched(batch: DataFrame, held: DataFrame, cols: list[str]) -> DataFrame:
     return batch.select(*cols).unionByName(before).distinct()
 
 
-def current_of(table: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
-    """Current versions of the entries that have any version under one of ``keys``."""
-    ids = table.join(keys, cols, "left_semi").select("entry_id").distinct()
+def current_of(table: DataFrame, keys: DataFrame, cols: list[str], where=None) -> DataFrame:
+    """Current versions, under one of ``keys`` (and meeting ``where``), of the entries in ``table``.
+
+    Candidates are found among the versions meeting ``where``; their current
+    version is then taken over all versions, so an entry whose latest version
+    moved out of the keys or the condition is left out.
+    """
+    found = table if where is None else table.where(where)
+    ids = found.join(keys, cols, "left_semi").select("entry_id").distinct()
     cur = latest_versions(table.join(ids, "entry_id", "left_semi"), ["entry_id"], "delivered_at")
-    return cur.join(keys, cols, "left_semi")
+    cur = cur.join(keys, cols, "left_semi")
+    return cur if where is None else cur.where(where)
 
 
 def horse_counts_handler(log: str, results: str) -> Callable[[DataFrame, int], None]:
@@ -169,12 +181,20 @@ def jockey_counts_handler(log: str, results: str) -> Callable[[DataFrame, int],
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, log, batch_id)
+        # The log is partitioned by race year, so the date window below prunes folders.
+        write_batch(batch, log, batch_id, ["year"])
         versions = batch_view(spark, log, RACE_ENTRY_SCHEMA).drop(BATCH).withColumn("date", race_date())
         mine = spark.read.parquet(f"{log.rstrip('/')}/{BATCH}={batch_id}").withColumn("date", race_date())
         days = touched(mine, versions, [*PAIR, "date"])
+        lo, hi = days.agg(F.min("date"), F.max("date")).first()
+        if lo is None:
+            return
+        # A touched day reaches entries up to a horizon later, which look back a horizon.
+        first = lo - _dt.timedelta(days=horizon - 1)
+        last = hi + _dt.timedelta(days=horizon - 1)
+        window = F.col("year").between(first.year - CENTURY, last.year - CENTURY) & F.col("date").between(F.lit(first), F.lit(last))
         pairs = days.select(*PAIR).distinct()
-        cur = current_of(versions, pairs, PAIR)
+        cur = current_of(versions, pairs, PAIR, window)
         # Entries whose counts a touched day can change: that day up to the longest horizon after it.
         reach = days.select(*PAIR, F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), horizon - 1))).alias("date")).distinct()
         impacted = cur.join(reach, [*PAIR, "date"], "left_semi")
