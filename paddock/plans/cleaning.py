@@ -122,19 +122,17 @@ def checkpoint_counts(raw: DataFrame, margin: int = CAP_MARGIN, warmup_days: int
     first = raw.agg(F.count(F.lit(1)).alias("input_rows"), F.count_distinct("entry_id").alias("current_rows")).first()
     cur = filters.exclude_codes(latest_entries(raw))
     track_rows = cur.count()
-    kept = materialize(
-        filters.status_filter(cur)
-        .select("entry_id", loose_horse_key().alias("horse_key"), dates.race_date().alias("date"))
-        .withColumn("_n", history.entity_rows(["horse_key"]))
-        .withColumn("_recent", history.recency_position(["horse_key"], "date"))
-    )
-    stats = kept.agg(
+    rows = materialize(filters.status_filter(cur).select("entry_id", loose_horse_key().alias("horse_key"), dates.race_date().alias("date")))
+    m = history.largest_group(rows, ["horse_key"])
+    if m > history.HOT_GROUP_ROWS:
+        kept = history.position_recency(rows, ["horse_key"], "date")
+    else:
+        kept = rows.withColumn("_recent", history.recency_position(["horse_key"], "date"))
+    stats = rows.agg(
         F.count(F.lit(1)).alias("after_status_filter"),
         F.count_distinct("horse_key").alias("distinct_horses"),
         F.count_distinct("horse_key", "date").alias("_horse_days"),
-        F.max("_n").alias("max_starts"),
     ).first()
-    m = stats["max_starts"] or 0
     capped = kept.where(F.col("_recent") <= m - margin)
     cap_stats = capped.agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("d0")).first()
     after_warmup = 0

@@ -4,7 +4,7 @@ import pytest
 
 from conftest import folder
 from paddock.operators import history
-from paddock.plans import counts, training
+from paddock.plans import cleaning, counts, training
 from paddock.plans import history as history_jobs
 
 JOBS = [
@@ -15,6 +15,7 @@ JOBS = [
     counts.entity_outcome_counts,
     counts.trailing_sum,
     history_jobs.recency_rank,
+    cleaning.cleaning_checkpoints,
 ]
 
 
