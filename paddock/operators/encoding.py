@@ -74,7 +74,7 @@ def dictionary_sizes(codes: DataFrame) -> dict[str, int]:
     return {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], token: str = FILL_TOKEN, broadcast_limit: int | None = None, last: str | None = None, join_on: dict[str, str] | None = None) -> DataFrame:
+def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], token: str = FILL_TOKEN, broadcast_limit: int | None = None, last: str | None = None, join_on: dict[str, str] | None = None, row_key: str | None = None) -> DataFrame:
     """Replace each value of ``cols`` by its dictionary code; unknown values become null.
 
     Nulls are read as ``token`` first.  A column whose dictionary holds at most
@@ -84,7 +84,11 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], token: str
     shuffle join leaves the result hash-partitioned by it for a later window.
     ``join_on`` maps a column to a never-null column holding the same text,
     which the join then uses as its key, so that a later window on that
-    column reuses the join's partitioning.
+    column reuses the join's partitioning.  With ``row_key`` (a column unique
+    per row), two or more large dictionaries other than ``last`` are applied
+    together: their values are unpivoted onto narrow rows, coded in one join
+    and pivoted back, so the wide rows are shuffled once instead of once per
+    column.
     """
     join_on = join_on or {}
     broadcast_limit = BROADCAST_CODES if broadcast_limit is None else broadcast_limit
@@ -100,6 +104,10 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], token: str
         for c in df.columns
     ])
     joined = [c for c in cols if c not in maps]
+    large = [c for c in joined if c != last and sizes.get(c, 0) > broadcast_limit]
+    if row_key and len(large) > 1:
+        out = _apply_large_together(out, codes, large, row_key, token)
+        joined = [c for c in joined if c not in large]
     order = [c for c in joined if c != last] + ([last] if last in joined else [])
     for c in order:
         d = codes.where(F.col("column_name") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
@@ -114,6 +122,17 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], token: str
     return out.select(*df.columns)
 
 
+def _apply_large_together(df: DataFrame, codes: DataFrame, cols: Sequence[str], row_key: str, token: str) -> DataFrame:
+    """Code several large-dictionary columns with one join on narrow unpivoted rows."""
+    narrow = df.select(row_key, *[F.coalesce(F.col(c).cast("string"), F.lit(token)).alias(c) for c in cols])
+    values = narrow.unpivot([row_key], list(cols), "column_name", "value")
+    coded = values.join(codes.where(F.col("column_name").isin(list(cols))), ["column_name", "value"], "left")
+    wide = coded.groupBy(row_key).pivot("column_name", list(cols)).agg(F.first("code"))
+    renamed = wide.select(F.col(row_key).alias("_row"), *[F.col(c).alias(f"_code_{c}") for c in cols])
+    out = df.join(renamed, F.col(row_key) == F.col("_row"), "left")
+    return out.select(*[F.col(f"_code_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
 def label_encode(df: DataFrame, cols: Sequence[str], token: str = FILL_TOKEN, last: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit codes on ``df`` itself and apply them; returns ``(encoded, dictionary)``."""
     codes = fit_category_codes(df, cols, token)

@@ -63,7 +63,8 @@ def clean(df: DataFrame, dictionary: DataFrame | None = None, keep_text: Sequenc
     Codes are fitted on the kept rows unless ``dictionary`` pins them.  The
     prepared rows are checkpointed once, since both the fit and the encoding
     read them.  The horse key is joined last, so the result stays partitioned
-    by it for the history windows.  Each column of ``keep_text`` is also kept
+    by it for the history windows; other large dictionaries are applied
+    together by entry_id, which is unique among current entries.  Each column of ``keep_text`` is also kept
     as text, as ``_text_<col>``, for grouping on values a pinned dictionary
     may lack.
     """
@@ -73,7 +74,7 @@ def clean(df: DataFrame, dictionary: DataFrame | None = None, keep_text: Sequenc
         dictionary = encoding.fit_category_codes(prepared, cats)
     texts = prepared.select("*", *[F.col(c).alias(f"_text_{c}") for c in keep_text])
     join_on = {"horse_name": "_text_horse_name"} if "horse_name" in keep_text else None
-    encoded = encoding.apply_codes(texts, dictionary, cats, last="horse_name", join_on=join_on)
+    encoded = encoding.apply_codes(texts, dictionary, cats, last="horse_name", join_on=join_on, row_key="entry_id")
     return encoded, dictionary
 
 

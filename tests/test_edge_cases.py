@@ -213,3 +213,17 @@ def test_typed_csv_read_rejects_mixed_type_lines(spark, tmp_path):
             os.link(os.path.join(other, name), os.path.join(folder, "x-" + name))
     with pytest.raises(ValueError):
         csv.read_typed_csv(spark, folder)
+
+
+def test_large_dictionaries_together_equal_one_by_one(spark, monkeypatch):
+    from paddock.plans.common import current
+    from conftest import folder
+
+    df = current(spark, folder("odd")).select("entry_id", "race_name", "horse_mother", "jockey", "place")
+    cols = ["race_name", "horse_mother", "jockey", "place"]
+    codes = encoding.fit_category_codes(df, cols)
+    monkeypatch.setattr(encoding, "INLINE_CODES", 0)
+    one_by_one = encoding.apply_codes(df, codes, cols, broadcast_limit=0)
+    together = encoding.apply_codes(df, codes, cols, broadcast_limit=0, row_key="entry_id")
+    assert together.columns == one_by_one.columns
+    assert together.exceptAll(one_by_one).count() == 0 and one_by_one.exceptAll(together).count() == 0
