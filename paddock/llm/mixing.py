@@ -62,12 +62,15 @@ def _posterior_task(batches: Iterator[pa.RecordBatch], models: np.ndarray) -> It
 
 def _rate(steps: list[np.ndarray], most: float | None) -> Column:
     """The rate after these steps: each moves it by the document's posteriors, then back into bounds."""
-    rate = F.lit(1.0)
-    for step in steps:
-        move = sum((F.col("posterior")[k] * float(s) for k, s in enumerate(step)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - move)
-        rate = rate if most is None else F.least(F.lit(float(most)), rate)
-    return rate
+    if not steps:
+        return F.lit(1.0)
+    numbers = F.array(*(F.array(*(F.lit(float(x)) for x in step)) for step in steps))
+
+    def follow(rate: Column, step: Column) -> Column:
+        moved = F.greatest(F.lit(0.0), rate - sum(F.col("posterior")[k] * step[k] for k in range(len(steps[0]))))
+        return moved if most is None else F.least(F.lit(float(most)), moved)
+
+    return F.aggregate(numbers, F.lit(1.0), follow)
 
 
 def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None = None, most: float | None = None) -> DataFrame:
@@ -100,7 +103,7 @@ def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], wh
     while len(steps) < STEPS and np.abs(now - target).sum() > TOLERANCE * max(target.sum(), 1.0):
         steps.append(inverse @ (now - target))
         before, now = now, total(*(_rate(steps, most) * q for q in p))
-        if np.abs(now - before).sum() <= TOLERANCE * TOLERANCE * target.sum():
+        if np.abs(now - before).sum() <= TOLERANCE * target.sum():
             break
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return table.withColumn("rate", _rate(steps, most)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
