@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.tokens import encoder
 
-FILE_BYTES = 64 << 20
+FILE_BYTES = 24 << 20
 HEADER, TRAILER = 12, 5
 NO_ID = -(1 << 63)
 INDEX_SCHEMA = "file string, record long, offset long, length long, doc_id long, before long, n_tokens long, ids_crc32 long"

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Sequence
 
@@ -32,7 +33,7 @@ def tokenizer_json(folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts to little-endian 32-bit values: ids, or (start, end) character spans."""
 
-    def __init__(self, definition: str, spans: bool = False, capacity: int = 800_000):
+    def __init__(self, definition: str, spans: bool = False, capacity: int = 600_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -43,15 +44,14 @@ class WordEncoder:
         self.capacity = capacity
         self.words: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
     def _values(self, encoding) -> bytes:
         return np.array(encoding.offsets if self.spans else encoding.ids, dtype="<i4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
         """Encode new words in one call; each stands on a line of its own."""
-        if len(self.words) + len(words) > self.capacity:
-            self.words.clear()
         lines = [w if w[0] == "\n" else "\n " + w for w in words]
         encode = self.tokenizer.encode_batch if self.spans else self.tokenizer.encode_batch_fast
         encoding = encode(["".join(lines)], add_special_tokens=False)[0]
@@ -59,15 +59,16 @@ class WordEncoder:
         ids = np.array(encoding.ids, dtype=np.int64)
         starts = np.flatnonzero(ids == self.newline).tolist()
         ends = [*starts[1:], len(ids)]
-        at = 0
+        at, found = 0, {}
         for word, line, a, b in zip(words, lines, starts, ends, strict=True):
             first = a if word[0] == "\n" else a + 1
             piece = values[first * self.width:b * self.width]
             if self.spans:
                 # Relative to the white space that the word follows.
                 piece = (np.frombuffer(piece, dtype="<i4") - at - (word[0] != "\n")).astype("<i4").tobytes()
-            self.words[word] = piece
+            found[word] = piece
             at += len(line)
+        return found
 
     def _by_runs(self, text: str) -> bytes:
         """Any white space: cut before each run of it."""
@@ -89,25 +90,48 @@ class WordEncoder:
         out: list[bytes] = [b""] * len(texts)
         plain, new = [], set()
         for k, text in enumerate(texts):
-            if not text:
-                continue
-            # A line's first word keeps its newline; every other word had one space before it.
-            words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
-            found = list(map(self.words.get, words))
-            missing = [i for i, x in enumerate(found) if x is None]
-            if any(not words[i] or words[i] == "\n" or words[i][-1].isspace() or words[i][words[i][0] == "\n"].isspace() for i in missing):
-                out[k] = self._by_runs(text)
-                continue
-            new.update([words[i] for i in missing])
-            plain.append((k, words, found, missing))
-        if new:
-            self._learn(sorted(new))
+            if text:
+                # A line's first word keeps its newline; every other word had one space before it.
+                words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
+                found = list(map(self.words.get, words))
+                missing = [i for i, x in enumerate(found) if x is None]
+                new.update([words[i] for i in missing])
+                plain.append((k, words, found, missing))
+        odd = {w for w in new if not w or w[-1].isspace() or w[w[0] == "\n"].isspace()}
+        new_values = self._learn(new - odd)
         for k, words, found, missing in plain:
+            if odd and not odd.isdisjoint([words[i] for i in missing]):
+                out[k] = self._by_runs(texts[k])
+                continue
             for i in missing:
-                found[i] = self.words[words[i]]
+                found[i] = new_values[words[i]]
             out[k] = self._placed(words, found) if self.spans else b"".join(found)[4:]
         return out
 
+    def _learn(self, new: set[str]) -> dict[str, bytes]:
+        """Values of new words, kept for later texts while there is room.
+
+        Punctuation after a letter or digit is a piece of its own, so ``word,``
+        needs no encoding beside ``word``.
+        """
+        cut = {}
+        if not self.spans:
+            for word in new:
+                core = word.rstrip(string.punctuation)
+                if len(core) < len(word) and core and core[-1].isalnum():
+                    cut[word] = core
+        wanted = (new - cut.keys()) | {c for c in cut.values() if c not in self.words}
+        found = self._encode(list(wanted)) if wanted else {}
+        for word, core in cut.items():
+            tail = word[len(core):]
+            if tail not in self.tails:
+                self.tails[tail] = self._values(self.tokenizer.encode(tail, add_special_tokens=False))
+            found[word] = (found[core] if core in found else self.words[core]) + self.tails[tail]
+        # Frequent words come early; once the cache is full, later ones are not kept.
+        if len(self.words) < self.capacity:
+            self.words.update(found)
+        return found
+
     def _placed(self, words: list[str], found: list[bytes]) -> bytes:
         """Spans of a text from the spans of its words; the newline put before it is taken off."""
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + np.array([w[0] != "\n" for w in words])
