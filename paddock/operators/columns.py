@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.functions.text import null_if_missing
+from paddock.functions.text import is_decimal_text, null_if_missing
 from paddock.racing import MISSING_TOKENS
 
 
@@ -49,10 +49,6 @@ def drop_matching(df: DataFrame, pattern: str) -> DataFrame:
     return df.drop(*[c for c in df.columns if rx.search(c)])
 
 
-def affixed_names(cols: Sequence[str], prefix: str, suffix: str) -> list[str]:
-    return [f"{prefix}{c}{suffix}" for c in cols]
-
-
 def select_affixed(df: DataFrame, cols: Sequence[str], prefix: str = "p_", suffix: str = "_0") -> DataFrame:
     """Select ``cols`` once each, renamed ``<prefix><col><suffix>``."""
     seen = list(dict.fromkeys(cols))
@@ -73,19 +69,16 @@ def normalize_missing(df: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) ->
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str], tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Strict casts: missing tokens become null, any other unparsable text fails the job."""
+    """Strict casts to numbers: missing tokens become null, text other than a plain decimal number fails the job."""
     out = []
     for f in df.schema.fields:
         if f.name in types:
             c = F.col(f.name)
-            if isinstance(f.dataType, T.StringType):
+            if isinstance(f.dataType, T.StringType) and types[f.name] != "string":
                 c = null_if_missing(c, tokens)
+                wrong = F.raise_error(F.concat(F.lit(f"{f.name} is not a number: "), c)).cast("string")
+                c = F.when(c.isNull() | is_decimal_text(c), c).otherwise(wrong)
             out.append(c.cast(types[f.name]).alias(f.name))
         else:
             out.append(F.col(f.name))
     return df.select(*out)
-
-
-def cleaning_casts(df: DataFrame) -> DataFrame:
-    """Margin and field size as doubles (applied after the entry filters)."""
-    return cast_columns(df, {"time_diff": "double", "total_horses": "double"})

@@ -57,11 +57,6 @@ def recency_position(keys: Sequence[str], date: str, tiebreak: Sequence[str] = (
     return total - F.row_number().over(w) + 1
 
 
-def entity_rows(keys: Sequence[str]) -> Column:
-    """Number of rows of the entity."""
-    return F.count(F.lit(1)).over(Window.partitionBy(*keys))
-
-
 def max_group_size(df: DataFrame, keys: Sequence[str], out: str = "max_rows") -> DataFrame:
     """One row: the most rows held by one entity."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").cast("bigint").alias(out))
@@ -107,10 +102,6 @@ def gap_columns(keys: Sequence[str], date: str, depth: int = HISTORY_DEPTH, tieb
     return [F.datediff(back[i], back[i + 1]).alias(f"{prefix}{i}") for i in range(depth)]
 
 
-def history_lags(df: DataFrame, keys: Sequence[str], date: str, cols: Sequence[str], depth: int = HISTORY_DEPTH, tiebreak: Sequence[str] = ("entry_id",)) -> DataFrame:
-    return df.select("*", *history_slots(keys, date, cols, depth, tiebreak))
-
-
 def event_gaps(df: DataFrame, keys: Sequence[str], date: str, depth: int = HISTORY_DEPTH, tiebreak: Sequence[str] = ("entry_id",)) -> DataFrame:
     return df.select("*", *gap_columns(keys, date, depth, tiebreak))
 

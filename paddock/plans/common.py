@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.functions.dates import race_date
 from paddock.functions.keys import horse_key
-from paddock.functions.text import as_col
+from paddock.functions.text import as_col, fill_null, null_if_missing
 from paddock.operators.filters import usable_entries
 from paddock.operators.history import is_hot
 from paddock.operators.versions import current_entries as latest_entries
-from paddock.racing import FILL_TOKEN
+from paddock.racing import FILL_TOKEN, HORSE_KEY_PARTS
 from paddock.sources import tables
 
 # Text parts read as missing when the horse key is built for history and counts.
@@ -33,8 +34,11 @@ def stored_horse_key() -> Column:
 
 
 def loose_horse_key() -> Column:
-    """Horse key where a null, empty or ``NA`` part is read as ``Nan``."""
-    return horse_key(FILL_TOKEN, KEY_MISSING_TOKENS)
+    """Horse key where a null, empty or ``NA`` part is read as ``Nan``.
+
+    A separator keeps horses apart whose joined names would be equal.
+    """
+    return F.concat_ws("\x1f", *(fill_null(null_if_missing(c, KEY_MISSING_TOKENS), FILL_TOKEN) for c in HORSE_KEY_PARTS))
 
 
 def with_date(df: DataFrame, out: str = "date") -> DataFrame:

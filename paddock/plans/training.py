@@ -35,6 +35,7 @@ from paddock.operators.encoding import fit_category_codes, saved_codes
 from paddock.plans.cleaning import categorical_columns, clean, prepare_entries
 from paddock.plans.common import current, entries
 from paddock.racing import (
+    FILL_TOKEN,
     CAP_MARGIN,
     FINAL_DROP_COLUMNS,
     HISTORY_COLUMNS,
@@ -49,7 +50,7 @@ from paddock.sources import tables
 
 HORSE = ["_text_horse_name"]
 PAIR = ["_text_jockey", "_text_field"]
-KEEP_TEXT = ("horse_name", "jockey", "field")
+KEEP_TEXT = ("horse_name", "jockey", "field", "place")
 # History slots carry these columns; the horse key itself is the window key and is not repeated.
 SLOT_COLUMNS = tuple(c for c in HISTORY_COLUMNS if c != "horse_name")
 
@@ -107,7 +108,9 @@ def build_training_table(
         wide = wide.where(F.col("order") <= cap)
         wide = wide.select("*", *rolling.outcome_count_columns(HORSE, "date", "rank", prefix="horse"))
 
-    wide = wide.withColumn("race_key", compact_race_key("year", "month", "day", "place", "race_num", sep="_"))
+    # The venue's name, since a pinned dictionary may have no code for it.
+    venue = F.coalesce("_text_place", F.lit(FILL_TOKEN))
+    wide = wide.withColumn("race_key", compact_race_key("year", "month", "day", venue, "race_num", sep="_"))
     if start is None:
         wide = wide.limit(0)
     else:
@@ -117,7 +120,7 @@ def build_training_table(
                        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in pair_names])
     wide = columns.drop_columns(wide, FINAL_DROP_COLUMNS)
     wide = columns.drop_matching(wide, "date_")
-    return wide.drop(*HORSE, *PAIR)
+    return wide.drop(*HORSE, *PAIR, "_text_place")
 
 
 def training_table(spark: SparkSession, folder: str) -> DataFrame:

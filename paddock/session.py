@@ -7,7 +7,6 @@ executor never forces a recomputation from the raw export.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -45,16 +44,3 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the copy."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can open the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
