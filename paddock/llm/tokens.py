@@ -17,6 +17,7 @@ from collections.abc import Sequence
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+TEXTS_AT_ONCE = 250  # bounds the words held in memory
 
 # Unicode white space as tokenizers see it, then the text up to the next white space.
 _SPACE = "\t-\r \x85\xa0  -     　"
@@ -33,7 +34,7 @@ def tokenizer_json(folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts to little-endian 32-bit values: ids, or (start, end) character spans."""
 
-    def __init__(self, definition: str, spans: bool = False, capacity: int = 600_000):
+    def __init__(self, definition: str, spans: bool = False, capacity: int = 400_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -87,6 +88,9 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """One value string for each text; null counts as empty."""
+        return [x for at in range(0, len(texts), TEXTS_AT_ONCE) for x in self._encode_some(texts[at:at + TEXTS_AT_ONCE])]
+
+    def _encode_some(self, texts: Sequence[str | None]) -> list[bytes]:
         out: list[bytes] = [b""] * len(texts)
         plain, new = [], set()
         for k, text in enumerate(texts):
