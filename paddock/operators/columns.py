@@ -76,7 +76,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], tokens: Sequence[str]
             c = F.col(f.name)
             if isinstance(f.dataType, T.StringType) and types[f.name] != "string":
                 c = null_if_missing(c, tokens)
-                wrong = F.raise_error(F.concat(F.lit(f"{f.name} is not a number: "), c)).cast("string")
+                wrong = F.raise_error(F.concat(F.lit(f"{f.name} cannot be cast to a number: "), c)).cast("string")
                 c = F.when(c.isNull() | is_decimal_text(c), c).otherwise(wrong)
             out.append(c.cast(types[f.name]).alias(f.name))
         else:

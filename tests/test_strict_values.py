@@ -10,7 +10,7 @@ from rows import entries, on_day
 
 @pytest.mark.parametrize("text", ["NaN", "Infinity", "1.5d", "x"])
 def test_other_text_fails(spark, text):
-    with pytest.raises(Exception, match="not a number"):
+    with pytest.raises(Exception, match="cannot be cast"):
         cast_columns(spark.createDataFrame([(text,)], "time_diff string"), {"time_diff": "double"}, ("", "NA")).collect()
 
 
