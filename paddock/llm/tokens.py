@@ -21,6 +21,11 @@ TEXTS_AT_ONCE = 250  # bounds the words held in memory
 
 # Unicode white space as tokenizers see it, then the text up to the next white space.
 _SPACE = "\t-\r \x85\xa0  -     　"
+# Byte-level vocabularies write the bytes that have no visible Latin-1 character as code points from 256 on, in order.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(_HIDDEN) if b != 10}
+SPACE = chr(BYTE_NAMES[32])
+LETTERS_END = "\u0250"  # end of the Latin letters, on which all Unicode versions agree
 _RUNS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
@@ -47,10 +52,24 @@ class WordEncoder:
         self.runs: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        # Letters after a space are one piece, which the model takes as it is once its bytes are spelled out.
+        self.pieces = Tokenizer.from_str(definition)
+        self.pieces.pre_tokenizer = None
+        names = self.pieces.get_vocab()
+        self.opens = np.zeros(max(names.values()) + 1, dtype=bool)
+        self.opens[[i for name, i in names.items() if name.startswith(SPACE)]] = True
 
     def _values(self, encoding) -> bytes:
         return np.array(encoding.offsets if self.spans else encoding.ids, dtype="<i4").tobytes()
 
+    def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of new words of letters only, each after one space."""
+        spelled = "\n".join(words).encode().decode("latin-1").translate(BYTE_NAMES)
+        ids = np.array(self.pieces.encode_batch_fast([[SPACE + w for w in spelled.split("\n")]], is_pretokenized=True, add_special_tokens=False)[0].ids, dtype="<i4")
+        starts = np.flatnonzero(self.opens[ids]) * 4
+        values = ids.tobytes()
+        return {w: values[a:b] for w, a, b in zip(words, starts.tolist(), [*starts[1:].tolist(), len(values)], strict=True)}
+
     def _encode(self, words: list[str]) -> dict[str, bytes]:
         """Encode new words in one call; each stands on a line of its own."""
         lines = [w if w[0] == "\n" else "\n " + w for w in words]
@@ -125,7 +144,10 @@ class WordEncoder:
                 if len(core) < len(word) and core and core[-1].isalnum():
                     cut[word] = core
         wanted = (new - cut.keys()) | {c for c in cut.values() if c not in self.words}
-        found = self._encode(list(wanted)) if wanted else {}
+        letters = [] if self.spans else [w for w in wanted if w.isalpha() and (w.isascii() or max(w) < LETTERS_END)]
+        found = self._encode_letters(letters) if letters else {}
+        if others := list(wanted.difference(letters)):
+            found |= self._encode(others)
         for word, core in cut.items():
             tail = word[len(core):]
             if tail not in self.tails:
