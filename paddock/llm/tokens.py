@@ -58,15 +58,22 @@ class WordEncoder:
         names = self.pieces.get_vocab()
         self.opens = np.zeros(max(names.values()) + 1, dtype=bool)
         self.opens[[i for name, i in names.items() if name.startswith(SPACE)]] = True
+        self.sizes = np.zeros(len(self.opens), dtype=np.int64)
+        self.sizes[list(names.values())] = [len(name) for name in names]
 
     def _values(self, encoding) -> bytes:
         return np.array(encoding.offsets if self.spans else encoding.ids, dtype="<i4").tobytes()
 
     def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of new words of letters only, each after one space."""
+        """Values of new words of letters only, each after one space; for spans the letters must be ASCII."""
         spelled = "\n".join(words).encode().decode("latin-1").translate(BYTE_NAMES)
         ids = np.array(self.pieces.encode_batch_fast([[SPACE + w for w in spelled.split("\n")]], is_pretokenized=True, add_special_tokens=False)[0].ids, dtype="<i4")
-        starts = np.flatnonzero(self.opens[ids]) * 4
+        starts = np.flatnonzero(self.opens[ids])
+        if self.spans:
+            ends = np.cumsum(self.sizes[ids])
+            ends -= np.repeat((ends - self.sizes[ids])[starts], np.diff(np.append(starts, len(ids))))
+            ids = np.column_stack([ends - self.sizes[ids], ends]).astype("<i4")
+        starts *= self.width
         values = ids.tobytes()
         return {w: values[a:b] for w, a, b in zip(words, starts.tolist(), [*starts[1:].tolist(), len(values)], strict=True)}
 
@@ -144,7 +151,7 @@ class WordEncoder:
                 if len(core) < len(word) and core and core[-1].isalnum():
                     cut[word] = core
         wanted = (new - cut.keys()) | {c for c in cut.values() if c not in self.words}
-        letters = [] if self.spans else [w for w in wanted if w.isalpha() and (w.isascii() or max(w) < LETTERS_END)]
+        letters = [w for w in wanted if w.isalpha() and (w.isascii() or not self.spans and max(w) < LETTERS_END)]
         found = self._encode_letters(letters) if letters else {}
         if others := list(wanted.difference(letters)):
             found |= self._encode(others)
