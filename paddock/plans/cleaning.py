@@ -60,15 +60,21 @@ def categorical_columns(df: DataFrame) -> list[str]:
 def clean(df: DataFrame, dictionary: DataFrame | None = None, keep_text: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """``(cleaned, dictionary)`` from current entries.
 
-    Codes are fitted on the kept rows unless ``dictionary`` pins them.  The
-    prepared rows are checkpointed once, since both the fit and the encoding
-    read them.  The horse key is joined last, so the result stays partitioned
+    The prepared rows are checkpointed once, since both the fit and the
+    encoding read them.
+    """
+    return encode_prepared(materialize(prepare_entries(df)), dictionary, keep_text)
+
+
+def encode_prepared(prepared: DataFrame, dictionary: DataFrame | None = None, keep_text: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(cleaned, dictionary)`` from prepared rows.
+
+    Codes are fitted on these rows unless ``dictionary`` pins them.  The horse key is joined last, so the result stays partitioned
     by it for the history windows; other large dictionaries are applied
     together by entry_id, which is unique among current entries.  Each column of ``keep_text`` is also kept
     as text, as ``_text_<col>``, for grouping on values a pinned dictionary
     may lack.
     """
-    prepared = materialize(prepare_entries(df))
     cats = categorical_columns(prepared)
     if dictionary is None:
         dictionary = encoding.fit_category_codes(prepared, cats)

@@ -32,7 +32,7 @@ from paddock.functions.dates import epoch_day, race_date
 from paddock.functions.keys import compact_race_key
 from paddock.operators import columns, history, rolling
 from paddock.operators.encoding import fit_category_codes, saved_codes
-from paddock.plans.cleaning import categorical_columns, clean, prepare_entries
+from paddock.plans.cleaning import categorical_columns, encode_prepared, prepare_entries
 from paddock.plans.common import current, entries
 from paddock.racing import (
     FILL_TOKEN,
@@ -72,15 +72,19 @@ def build_training_table(
     # Not checkpointed: its input and the dictionary already are, and left as a
     # plan, a shuffle join on the horse key shares its partitioning with the
     # horse windows below.
-    cleaned, _ = clean(current_rows, dictionary, KEEP_TEXT)
+    prepared = materialize(prepare_entries(current_rows))
+    cleaned, _ = encode_prepared(prepared, dictionary, KEEP_TEXT)
     base = cleaned.withColumn("date", race_date())
 
+    # The narrow branch groups on texts, so it reads the rows before encoding.
+    texts = [F.col(c.removeprefix("_text_")).alias(c) for c in (*HORSE, *PAIR)]
+    narrow = prepared.select("entry_id", *texts, race_date().alias("date"), "rank")
+
     # The largest horse decides whether one task may sort a horse's rows.
-    largest = history.largest_group(base, HORSE)
+    largest = history.largest_group(narrow, HORSE)
     hot = largest > history.HOT_GROUP_ROWS
 
     # Narrow branch: recency position, cap, jockey-surface counts, earliest date.
-    narrow = base.select("entry_id", *HORSE, *PAIR, "date", "rank")
     if hot:
         narrow = history.position_recency(narrow, HORSE, "date")
     else:

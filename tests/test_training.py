@@ -9,6 +9,7 @@ from paddock.plans import training
 from paddock.plans.cleaning import categorical_columns, prepare_entries
 from paddock.plans.common import current
 from paddock.session import materialize
+from rows import entries, on_day
 
 
 def test_append_day_equals_the_full_table_on_that_day(spark):
@@ -37,3 +38,20 @@ def test_training_rows_respect_cap_and_warmup(spark):
     assert table.count() > 0
     assert table.select("race_key").where(F.col("race_key").isNull()).count() == 0
     assert len(table.columns) == len(set(table.columns))
+
+
+def test_training_values_of_two_horses(spark):
+    """Hand-made races of one jockey: horse a has six starts, so each horse keeps its latest three."""
+    starts = {"a": [(0, 4), (100, 2), (400, 1), (500, 3), (800, 1), (900, 5)], "b": [(100, 1), (440, 2), (600, 3)]}
+    races = [{**on_day(day), "horse_name": horse, "rank": rank} for horse, runs in starts.items() for day, rank in runs]
+    found = {r.entry_id: r for r in training.build_training_table(entries(spark, races)).collect()}
+    # The earliest kept race is on day 100, so day 440 still belongs to the warm-up.
+    assert sorted(found) == [4, 5, 6, 9]
+    history = {i: [(r[f"p_rank_{k}"], r[f"p_days_{k}"]) for k in range(6)] for i, r in found.items()}
+    assert history[4] == [(1, 100), (2, 300), (4, 100), (None, None), (None, None), (None, None)]
+    assert history[6] == [(1, 100), (3, 300), (1, 100), (2, 300), (4, 100), (None, None)]
+    assert history[9][:3] == [(2, 160), (1, 340), (None, None)]
+    # Counts see kept races only: the win on day 400 is gone for day 500.
+    names = ("horse_rank1_last90D", "horse_rank1_last180D", "jockey_field_rank1_last270D", "jockey_field_rank2_last90D", "jockey_field_rank3_last180D")
+    assert {i: [r[n] for n in names] for i, r in found.items()} == {
+        4: [0, 0, 0, 1, 0], 5: [0, 0, 0, 0, 0], 6: [0, 1, 1, 0, 0], 9: [0, 0, 0, 0, 1]}
