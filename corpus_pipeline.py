@@ -21,11 +21,7 @@ from paddock.llm.tokens import tokenizer_json
 from paddock.session import work_path
 from paddock.sources.tables import read_table
 
-
-def _with_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is among ``ids``; rows without an id count as one id."""
-    named = ids.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(named, docs.doc_id.eqNullSafe(named["_id"]), "left_semi")
+ROW = "_row_number"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,19 +31,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once.
+    """One row of each near-duplicate group: the one with the smallest id, or any if none has an id.
 
-    Rows without an id are kept unless they belong to a group that has one.
+    Groups follow from the texts alone, so different texts stay even if they
+    share an id or have none.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return _with_id(docs, first).dropDuplicates(["doc_id"])
+    # Row numbers hold only for one reading of the rows, so they are written down with them.
+    path = work_path(spark, "corpus", "numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first")[ROW].alias(ROW)), ROW, "left_semi").select(*docs.columns)
 
 
 def mix_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Thin out poor documents to a tenth of all words; good ones stay."""
-    rates = mixing.mix(docs, quality_domains(spark, folder), {"good": 0.9, "poor": 0.1}, whole="good", most=1.0)
-    return _with_id(docs, rates.where("copies > 0"))
+    return mixing.draw(docs, quality_domains(spark, folder), {"good": 0.9, "poor": 0.1}, whole="good", most=1.0)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

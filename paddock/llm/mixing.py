@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,14 +51,17 @@ def fit_domains(documents: DataFrame, labelled: DataFrame, sample: int = SAMPLE_
     return names, np.array([logistic.fit(x, np.array([r.domain == n for r in rows], dtype=float), ridge=0.02) for n in names])
 
 
+def _posteriors(texts: list[str | None], models: np.ndarray) -> np.ndarray:
+    x = np.array([traits(t) for t in texts])
+    p = np.column_stack([logistic.probability(x, m) for m in models]) + 1e-9
+    return p / p.sum(axis=1, keepdims=True)
+
+
 def _posterior_task(batches: Iterator[pa.RecordBatch], models: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1).to_pylist()
-        x = np.array([traits(t) for t in texts])
-        p = np.column_stack([logistic.probability(x, m) for m in models]) + 1e-9
-        p /= p.sum(axis=1, keepdims=True)
         tokens = pa.array([len((t or "").split()) for t in texts], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), tokens, pa.array(list(p), pa.list_(pa.float64()))], ["doc_id", "tokens", "posterior"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), tokens, pa.array(list(_posteriors(texts, models)), pa.list_(pa.float64()))], ["doc_id", "tokens", "posterior"])
 
 
 def _rate(steps: list[np.ndarray], most: float | None) -> Column:
@@ -73,16 +77,8 @@ def _rate(steps: list[np.ndarray], most: float | None) -> Column:
     return F.aggregate(numbers, F.lit(1.0), follow)
 
 
-def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None = None, most: float | None = None) -> DataFrame:
-    """``doc_id``, ``tokens``, ``posterior``, ``rate`` and ``copies`` of every document.
-
-    ``weights`` are the wanted shares of the domains.  The mixture is as large
-    as the documents, or as large as it takes to keep domain ``whole`` at its
-    present size.  ``most`` bounds the rates; with 1 no document is repeated.
-    ``copies`` rounds the rate up or down by a hash of the id, so that it is
-    right on average.  Tokens are words.  A null text has none, repeated rows
-    get equal rates, and an empty table gives no rows.
-    """
+def _fit(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None, most: float | None) -> tuple[DataFrame, np.ndarray, list[np.ndarray]]:
+    """``doc_id``, ``tokens`` and ``posterior`` of every document, the domains' models, and the steps to the targets."""
     names, models = fit_domains(documents, labelled)
     table = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda b: _posterior_task(b, models), "doc_id long, tokens long, posterior array<double>"))
@@ -105,5 +101,41 @@ def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], wh
         before, now = now, total(*(_rate(steps, most) * q for q in p))
         if np.abs(now - before).sum() <= TOLERANCE * target.sum():
             break
+    return table, models, steps
+
+
+def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None = None, most: float | None = None) -> DataFrame:
+    """``doc_id``, ``tokens``, ``posterior``, ``rate`` and ``copies`` of every document.
+
+    ``weights`` are the wanted shares of the domains.  The mixture is as large
+    as the documents, or as large as it takes to keep domain ``whole`` at its
+    present size.  ``most`` bounds the rates; with 1 no document is repeated.
+    ``copies`` rounds the rate up or down by a hash of the id, so that it is
+    right on average.  Tokens are words.  A null text has none, repeated rows
+    get equal rates, and an empty table gives no rows.
+    """
+    table, _, steps = _fit(documents, labelled, weights, whole, most)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return table.withColumn("rate", _rate(steps, most)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+
+
+def _draw_task(batches: Iterator[pa.RecordBatch], models: np.ndarray, steps: list[np.ndarray], most: float | None, doc_id: int, text: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column(text).to_pylist()
+        posteriors, rate = _posteriors(texts, models), np.ones(len(texts))
+        for step in steps:
+            rate = np.clip(rate - posteriors @ step, 0.0, most)
+        named = zip(batch.column(doc_id).to_pylist(), texts, strict=True)
+        chance = np.array([xxhash.xxh64_intdigest(f"{i} {t or ''}".encode("utf-8", "surrogatepass")) >> 34 for i, t in named]) / (1 << 30)
+        yield batch.take(pa.array(np.repeat(np.arange(len(texts)), np.floor(rate + chance).astype(int))))
+
+
+def draw(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None = None, most: float | None = None) -> DataFrame:
+    """The rows of ``documents``, with all their columns, each as often as the mixture takes it.
+
+    Rates are those of ``mix``.  They are rounded by a hash of id and text, so
+    different texts are drawn apart even if they share an id or have none.
+    """
+    _, models, steps = _fit(documents, labelled, weights, whole, most)
+    doc_id, text = map(documents.columns.index, ("doc_id", "text"))
+    return documents.mapInArrow(lambda b: _draw_task(b, models, steps, most, doc_id, text), documents.schema)
