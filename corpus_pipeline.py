@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Thin out poor documents to a tenth of all words; good ones stay."""
+    """Thin out poor documents to a tenth of all tokens; good ones stay."""
     return mixing.draw(docs, quality_domains(spark, folder), {"good": 0.9, "poor": 0.1}, whole="good", most=1.0)
 
 

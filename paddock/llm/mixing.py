@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm import logistic
+from paddock.llm.tokens import encoder, tokenizer_json
 from paddock.session import materialize
 
 SAMPLE_ROWS = 5000
@@ -57,10 +58,11 @@ def _posteriors(texts: list[str | None], models: np.ndarray) -> np.ndarray:
     return p / p.sum(axis=1, keepdims=True)
 
 
-def _posterior_task(batches: Iterator[pa.RecordBatch], models: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _posterior_task(batches: Iterator[pa.RecordBatch], models: np.ndarray, definition: str) -> Iterator[pa.RecordBatch]:
+    words = encoder(definition)
     for batch in batches:
         texts = batch.column(1).to_pylist()
-        tokens = pa.array([len((t or "").split()) for t in texts], pa.int64())
+        tokens = pa.array([len(ids) // 4 for ids in words.encode(texts)], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0), tokens, pa.array(list(_posteriors(texts, models)), pa.list_(pa.float64()))], ["doc_id", "tokens", "posterior"])
 
 
@@ -77,11 +79,12 @@ def _rate(steps: list[np.ndarray], most: float | None) -> Column:
     return F.aggregate(numbers, F.lit(1.0), follow)
 
 
-def _fit(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None, most: float | None) -> tuple[DataFrame, np.ndarray, list[np.ndarray]]:
+def _fit(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None, most: float | None, tokenizer: str | None) -> tuple[DataFrame, np.ndarray, list[np.ndarray]]:
     """``doc_id``, ``tokens`` and ``posterior`` of every document, the domains' models, and the steps to the targets."""
     names, models = fit_domains(documents, labelled)
+    definition = tokenizer or tokenizer_json()
     table = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda b: _posterior_task(b, models), "doc_id long, tokens long, posterior array<double>"))
+        lambda b: _posterior_task(b, models, definition), "doc_id long, tokens long, posterior array<double>"))
     wanted = np.array([weights.get(n, 0.0) for n in names])
     if wanted.sum() <= 0:
         raise ValueError(f"no weight for any of the domains {names}")
@@ -104,17 +107,19 @@ def _fit(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], w
     return table, models, steps
 
 
-def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None = None, most: float | None = None) -> DataFrame:
+def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None = None, most: float | None = None,
+        tokenizer: str | None = None) -> DataFrame:
     """``doc_id``, ``tokens``, ``posterior``, ``rate`` and ``copies`` of every document.
 
     ``weights`` are the wanted shares of the domains.  The mixture is as large
     as the documents, or as large as it takes to keep domain ``whole`` at its
     present size.  ``most`` bounds the rates; with 1 no document is repeated.
     ``copies`` rounds the rate up or down by a hash of the id, so that it is
-    right on average.  Tokens are words.  A null text has none, repeated rows
-    get equal rates, and an empty table gives no rows.
+    right on average.  Tokens are those of ``tokenizer``, a JSON definition; by
+    default it is read from the tokenizer folder.  A null text has none,
+    repeated rows get equal rates, and an empty table gives no rows.
     """
-    table, _, steps = _fit(documents, labelled, weights, whole, most)
+    table, _, steps = _fit(documents, labelled, weights, whole, most, tokenizer)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return table.withColumn("rate", _rate(steps, most)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
@@ -130,12 +135,13 @@ def _draw_task(batches: Iterator[pa.RecordBatch], models: np.ndarray, steps: lis
         yield batch.take(pa.array(np.repeat(np.arange(len(texts)), np.floor(rate + chance).astype(int))))
 
 
-def draw(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None = None, most: float | None = None) -> DataFrame:
+def draw(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], whole: str | None = None, most: float | None = None,
+         tokenizer: str | None = None) -> DataFrame:
     """The rows of ``documents``, with all their columns, each as often as the mixture takes it.
 
     Rates are those of ``mix``.  They are rounded by a hash of id and text, so
     different texts are drawn apart even if they share an id or have none.
     """
-    _, models, steps = _fit(documents, labelled, weights, whole, most)
+    _, models, steps = _fit(documents, labelled, weights, whole, most, tokenizer)
     doc_id, text = map(documents.columns.index, ("doc_id", "text"))
     return documents.mapInArrow(lambda b: _draw_task(b, models, steps, most, doc_id, text), documents.schema)

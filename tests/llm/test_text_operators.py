@@ -167,3 +167,11 @@ def test_mixing_meets_its_targets(spark):
     assert np.allclose(sums / sums.sum(), [0.8, 0.2], atol=0.002)
     kept = mixing.mix(table(spark, texts), labels, {"calm": 0.9, "noise": 0.1}, whole="calm", most=1.0).collect()
     assert all(r.copies == 1 for r in kept if r.doc_id < 300) and max(r.copies for r in kept) == 1
+
+
+def test_mixing_counts_tokens_not_words(spark, tokenizer):
+    texts = ["calm words in a row. " * 5, "漢字漢字漢字漢字" * 20, "###!!!$$$" * 30, None]
+    labels = spark.createDataFrame([(0, "calm"), (2, "noise")], "doc_id long, domain string")
+    rows = mixing.mix(table(spark, texts), labels, {"calm": 0.5, "noise": 0.5}).collect()
+    words = WordEncoder(tokenizer)
+    assert {r.doc_id: r.tokens for r in rows} == {i: len(ids(words, t)) - 1 for i, t in enumerate(texts)}
