@@ -79,8 +79,10 @@ class Lexicon:
                 return self.stems[word[:n]]
         if word in self.spelled:
             return self.spelled[word]
-        # One edit leaves one half of the term as it was.
-        if len(word) >= FUZZY_LETTERS - 1 and any(word[:n] in self.heads or word[-n:] in self.tails for n in self.halves):
+        # One edit leaves one half of the term as it was, unless it swaps the two letters in the middle.
+        half = len(word) // 2
+        swapped = len(word) % 2 == 0 and word[:half - 1] + word[half:half + 1] in self.heads
+        if len(word) >= FUZZY_LETTERS - 1 and (swapped or any(word[:n] in self.heads or word[-n:] in self.tails for n in self.halves)):
             return -self._edited(word, 0, self.trie, 1)
         return 0.0
 

@@ -175,3 +175,11 @@ def test_mixing_counts_tokens_not_words(spark, tokenizer):
     rows = mixing.mix(table(spark, texts), labels, {"calm": 0.5, "noise": 0.5}).collect()
     words = WordEncoder(tokenizer)
     assert {r.doc_id: r.tokens for r in rows} == {i: len(ids(words, t)) - 1 for i, t in enumerate(texts)}
+
+
+def test_swapped_letters_are_found_at_every_position():
+    lexicon = toxicity.Lexicon({}, {"stupid": 4.0, "worthless": 4.0})
+    for term in lexicon.spelled:
+        for k in range(len(term) - 1):
+            if term[k] != term[k + 1]:
+                assert lexicon.weigh(term[:k] + term[k + 1] + term[k] + term[k + 2:]) == -4.0
