@@ -119,6 +119,8 @@ def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], wh
     default it is read from the tokenizer folder.  A null text has none,
     repeated rows get equal rates, and an empty table gives no rows.
     """
+    if documents.isEmpty():
+        return documents.sparkSession.createDataFrame([], "doc_id long, tokens long, posterior array<double>, rate double, copies int")
     table, _, steps = _fit(documents, labelled, weights, whole, most, tokenizer)
     chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / float(1 << 30)
     return table.withColumn("rate", _rate(steps, most)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
@@ -142,6 +144,8 @@ def draw(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], w
     Rates are those of ``mix``.  They are rounded by a hash of id and text, so
     different texts are drawn apart even if they share an id or have none.
     """
+    if documents.isEmpty():
+        return documents
     _, models, steps = _fit(documents, labelled, weights, whole, most, tokenizer)
     doc_id, text = map(documents.columns.index, ("doc_id", "text"))
     return documents.mapInArrow(lambda b: _draw_task(b, models, steps, most, doc_id, text), documents.schema)

@@ -29,3 +29,9 @@ def test_poor_texts_are_thinned_out_whatever_their_id(spark, tmp_path):
     kept = corpus_pipeline.mix_quality(spark, spark.createDataFrame(good + poor + unnamed, SCHEMA), str(tmp_path)).collect()
     assert sum(r.source == "good" for r in kept) == 400
     assert 0 < sum(r.source == "poor" and r.doc_id is None for r in kept) < 100
+
+
+def test_no_documents_give_no_sequences(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -183,3 +183,9 @@ def test_swapped_letters_are_found_at_every_position():
         for k in range(len(term) - 1):
             if term[k] != term[k + 1]:
                 assert lexicon.weigh(term[:k] + term[k + 1] + term[k] + term[k + 2:]) == -4.0
+
+
+def test_mixing_an_empty_table_gives_no_rows(spark):
+    labels = spark.createDataFrame([(0, "calm")], "doc_id long, domain string")
+    some, none = (mixing.mix(table(spark, texts), labels, {"calm": 1.0}) for texts in (["calm words"], []))
+    assert none.count() == 0 and none.dtypes == some.dtypes
