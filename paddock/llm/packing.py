@@ -1,10 +1,9 @@
-"""Packing of tokenized documents into fixed-size sequences by context-size tiers.
+"""Packing of tokenized documents into fixed-size sequences without padding.
 
-Long documents fill whole windows.  What is left of each document goes to the
-tier of its size (half, quarter, ... of the window).  Windows open with the
-longest tier and their gaps are filled from shorter tiers: first with whole
-remainders, then with one cut that fits exactly.  The last window of a task is
-laid out in sequences of exact tier sizes, so no sequence needs padding.
+Long documents fill whole windows.  What is left of each document joins one
+list, sorted by size.  A window takes the longest remainder that still fits,
+again and again, and closes with one cut that fits exactly.  The last ids of a
+task, too few for a window, are laid out in sequences of smaller powers of two.
 
 Packing needs no shuffle: every task packs the documents it reads, block by
 block, and a block is bounded by its number of tokens.
