@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import collisions, mixing, packing, records, sections, simhash, splitters, topk, toxicity, wrappers
+from paddock.llm import alignment, collisions, mixing, packing, recompression, records, sections, simhash, splitters, topk, toxicity, wrappers
 from paddock.llm.tokens import tokenizer_json
 from paddock.session import work_path
 from paddock.sources.tables import read_table
@@ -76,3 +76,13 @@ def quality_domains(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, and its length in characters."""
     return wrappers.extract_pages(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left in every document after passages that stand earlier in the corpus are taken out."""
+    return recompression.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer meet in every document."""
+    return alignment.align(read_table(spark, folder, "documents"), tokenizer_json(), alignment.piece_model())

@@ -23,11 +23,11 @@ class Index(Protocol):
     def best(self, query: np.ndarray, skip: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]: ...
 
 
-def usable(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
-    """``vec_id`` and ``v`` of rows with an id and a non-empty vector of finite components."""
+def usable(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", also: tuple[str, ...] = ()) -> DataFrame:
+    """``vec_id``, ``v`` and the columns ``also`` of rows with an id and a non-empty vector of finite components."""
     v = F.col(embedding).cast("array<double>")
     finite = F.forall(v, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.lit(False)))
-    return vectors.select(F.col(vec_id).cast("long").alias("vec_id"), v.alias("v")).where(
+    return vectors.select(F.col(vec_id).cast("long").alias("vec_id"), v.alias("v"), *also).where(
         F.col("vec_id").isNotNull() & (F.size("v") > 0) & finite)
 
 
