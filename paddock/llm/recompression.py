@@ -28,6 +28,7 @@ WINDOW = 20
 ROUNDS = 2
 PORTION = 1 << 21  # characters worked on at once
 LAST_ID = (1 << 63) - 1  # stands for a missing id, which comes last
+SIEVE_BITS = 1 << 27
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -154,6 +155,26 @@ def picked_symbols(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, owner, np.where(found == ~_U(0), words.hashes.of(starts, starts + WINDOW), found)
 
 
+def sieve(keys: DataFrame, column: str) -> np.ndarray:
+    """A bit for every remainder that a key leaves; its size is fixed, however many keys there are.
+
+    It only saves shuffling rows that can't find a partner in the join that
+    follows.  With very many keys it lets more rows through.
+    """
+    rest = F.col(column).bitwiseAND(F.lit(SIEVE_BITS - 1))
+    bit = F.expr(f"shiftleft(1L, cast({column} & 31 as int))")
+    parts = keys.groupBy(F.shiftright(rest, 5).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    out = np.zeros(SIEVE_BITS // 32, dtype=np.uint32)
+    out[parts.column("at").to_numpy()] = parts.column("bits").to_numpy().astype(np.uint32)
+    return out
+
+
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys may be among those that the sieve was made of."""
+    keys = keys.view(np.int64)
+    return (bits[(keys & (SIEVE_BITS - 1)) >> 5] >> (keys & 31).astype(np.uint32) & 1).astype(bool)
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64), pa.int64())
 
@@ -161,7 +182,7 @@ def _signed(x: np.ndarray) -> pa.Array:
 _GROUPS = "symbol long, passage long, doc long, first int, windows int"
 
 
-def _group_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _group_task(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """One row for neighbouring windows that pick the same symbol, with the hash of all their words."""
     for batch in batches:
         docs, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
@@ -171,6 +192,9 @@ def _group_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(starts):
                 at = np.flatnonzero(np.append(True, (symbol[1:] != symbol[:-1]) | (owner[1:] != owner[:-1])))
                 count = np.diff(np.append(at, len(starts)))
+                if bits is not None:
+                    shared = passes(bits, symbol[at])
+                    at, count = at[shared], count[shared]
                 passage = words.hashes.of(starts[at], starts[at] + count + WINDOW - 1)
                 yield pa.RecordBatch.from_arrays(
                     [_signed(symbol[at]), _signed(passage), pa.array(docs[own][owner[at]]), pa.array(starts[at] - words.starts[owner[at]], pa.int32()), pa.array(count, pa.int32())],
@@ -219,32 +243,64 @@ def _covered(words: Words, column: pa.ListArray) -> np.ndarray:
     return np.cumsum(change)[:-1] > 0
 
 
-def _kept_task(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
+def _asked_task(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(passes(bits, batch.column(0).to_numpy())))
+
+
+def _kept(texts: Sequence[str | None], marks: pa.ListArray, with_text: bool) -> list[tuple[int, int, str]]:
+    """Words, removed words and what is left of each text."""
+    words, rows = Words(texts), []
+    gone = _covered(words, marks)
+    for text, a, b in zip(texts, words.starts[:-1].tolist(), words.starts[1:].tolist(), strict=True):
+        left, removed = (text or "").encode().split(), int(gone[a:b].sum())
+        if removed:
+            left = [left[k] for k in np.flatnonzero(~gone[a:b]).tolist()]
+        kept = b" ".join(left)
+        rows.append((b - a, removed, kept.decode() if with_text else hashlib.sha256(kept).hexdigest()))
+    return rows
+
+
+_MARKS = pa.list_(pa.struct([("first", pa.int32()), ("windows", pa.int32()), ("passage", pa.int64())]))
+_RESULT = "doc long, doc_id long, text string, n_words long, n_removed long, kept string"
+
+
+def _alone_task(batches: Iterator[pa.RecordBatch], bits: np.ndarray, with_text: bool) -> Iterator[pa.RecordBatch]:
+    """Finishes texts without marks; the others keep their text and wait for theirs."""
     for batch in batches:
-        texts = batch.column(1).to_pylist()
+        waits, texts = passes(bits, batch.column(0).to_numpy()), batch.column(1).to_pylist()
         for own in portions(texts):
-            words = Words(texts[own])
-            gone, rows = _covered(words, batch.column(2)[own]), []
-            for text, a, b in zip(texts[own], words.starts[:-1].tolist(), words.starts[1:].tolist(), strict=True):
-                left, removed = (text or "").encode().split(), int(gone[a:b].sum())
-                if removed:
-                    left = [left[k] for k in np.flatnonzero(~gone[a:b]).tolist()]
-                kept = b" ".join(left)
-                rows.append((b - a, removed, kept.decode() if with_text else hashlib.sha256(kept).hexdigest()))
-            n_words, n_removed, out = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays([batch.column(3)[own], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(out, pa.string())],
-                                             ["doc_id", "n_words", "n_removed", "kept" if with_text else "kept_sha256"])
-
-
-def _later(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose keys occur in more than one document, with ``earliest`` and whether their passages ``differ``.
-
-    Both sides of the join are shuffled for it, so that Spark can split a passage that very many documents share.
+            at = np.flatnonzero(~waits[own])
+            rows = _kept([texts[own][k] for k in at], pa.nulls(len(at), _MARKS), with_text) if len(at) else []
+            done: list[tuple] = [(None, None, None)] * (own.stop - own.start)
+            for k, row in zip(at.tolist(), rows, strict=True):
+                done[k] = row
+            part = batch.slice(own.start, own.stop - own.start)
+            text = [t or "" if w else None for t, w in zip(texts[own], waits[own], strict=True)]
+            columns = [pa.array(c, t) for c, t in zip(zip(*done, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(text, pa.string()), *columns], [c.split()[0] for c in _RESULT.split(", ")])
+
+
+def _marked_task(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        done = batch.filter(pa.array(batch.column("text").is_null()))
+        yield done.select(["doc_id", "n_words", "n_removed", "kept"])
+        batch = batch.filter(pa.array(batch.column("text").is_valid()))
+        texts = batch.column("text").to_pylist()
+        for own in portions(texts):
+            rows = zip(*_kept(texts[own], batch.column("marks")[own], with_text), strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id")[own], *(pa.array(c, t) for c, t in zip(rows, (pa.int64(), pa.int64(), pa.string()), strict=True))], ["doc_id", "n_words", "n_removed", "kept"])
+
+
+def _shared(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys of more than one row, with the ``earliest`` document and whether the passages ``differ``.
+
+    Written down before it is joined: then both sides are shuffled for the join,
+    and Spark can split a passage that very many documents share.
     """
-    shared = materialize(rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc").alias("earliest"), F.min("passage").alias("_least"), F.max("passage").alias("_most")).where("n > 1")
-        .select(*keys, "earliest", (F.col("_least") != F.col("_most")).alias("differ")))
-    return rows.join(shared, keys)
+    found = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("earliest"), F.min("passage").alias("least"), F.max("passage").alias("most"))
+    return materialize(found.where("n > 1").select(*keys, "earliest", (F.col("least") != F.col("most")).alias("differ")))
 
 
 def remove_repeats(documents: DataFrame, with_text: bool = False) -> DataFrame:
@@ -262,20 +318,26 @@ def remove_repeats(documents: DataFrame, with_text: bool = False) -> DataFrame:
     row gives one row, other columns are ignored, and an empty table gives none.
     """
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"), "text", F.col("doc_id").cast("long").alias("doc_id"))
-    groups = rows.select("doc", "text").mapInArrow(_group_task, _GROUPS)
-    met = materialize(_later(groups, ["symbol"]).where("differ OR doc > earliest"))
+    texts, spark = rows.select("doc", "text"), documents.sparkSession
+    shared = _shared(texts.mapInArrow(_group_task, _GROUPS), ["symbol"])
+    symbols = spark.sparkContext.broadcast(sieve(shared, "symbol"))
+    groups = texts.mapInArrow(lambda b: _group_task(b, symbols.value), _GROUPS)
+    met = materialize(groups.join(shared, "symbol").where("differ OR doc > earliest"))
     mark = ["doc", "first", "windows", "passage"]
     whole = met.where(~F.col("differ")).select(*mark)
     # Where a symbol stands in different passages, equal passages are settled first.
     passages = ["symbol", "passage"]
     several = met.where("differ").select("symbol", "passage", "doc", "first", "windows")
-    own = materialize(several.groupBy(*passages).agg(F.min("doc").alias("earliest")))
-    settled = materialize(several.join(own, passages))
+    settled = materialize(several.join(materialize(several.groupBy(*passages).agg(F.min("doc").alias("earliest"))), passages))
     # Of each passage the earliest stands for all; its windows are compared one by one.
-    asked = settled.where("doc = earliest").groupBy("doc").agg(F.collect_set(F.struct("first", "windows", "passage", "symbol")).alias("marks"))
-    windows = materialize(rows.select("doc", "text").join(asked, "doc").select("doc", "text", "marks").mapInArrow(_window_task, _GROUPS))
-    single = _later(windows, passages).where("doc > earliest").select(*mark)
+    asked = materialize(settled.where("doc = earliest").groupBy("doc").agg(F.collect_set(F.struct("first", "windows", "passage", "symbol")).alias("marks")))
+    askers = spark.sparkContext.broadcast(sieve(asked, "doc"))
+    holders = texts.mapInArrow(lambda b: _asked_task(b, askers.value), "doc long, text string")
+    windows = materialize(holders.join(asked, "doc").select("doc", "text", "marks").mapInArrow(_window_task, _GROUPS))
+    single = windows.join(_shared(windows, passages), passages).where("doc > earliest").select(*mark)
     gone = whole.unionByName(settled.where("doc > earliest").select(*mark)).unionByName(single)
-    marks = gone.groupBy("doc").agg(F.collect_set(F.struct("first", "windows", "passage")).alias("marks"))
-    out = "doc_id long, n_words long, n_removed long, " + ("kept string" if with_text else "kept_sha256 string")
-    return rows.join(marks, "doc", "left").select("doc", "text", "marks", "doc_id").mapInArrow(lambda b: _kept_task(b, with_text), out)
+    marks = materialize(gone.groupBy("doc").agg(F.collect_set(F.struct("first", "windows", "passage")).alias("marks")))
+    marked = spark.sparkContext.broadcast(sieve(marks, "doc"))
+    alone = rows.select("doc", "text", "doc_id").mapInArrow(lambda b: _alone_task(b, marked.value, with_text), _RESULT)
+    out = alone.join(marks, "doc", "left").mapInArrow(lambda b: _marked_task(b, with_text), "doc_id long, n_words long, n_removed long, kept string")
+    return out if with_text else out.withColumnRenamed("kept", "kept_sha256")
