@@ -23,13 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.llm.texts import portions
 from paddock.llm.tokens import encoder
-from paddock.session import work_path
+from paddock.session import materialize, work_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 STRETCH = 1 << 16  # characters of a long document that are worked on alone
 FAN = 8  # neighbours put together at once
-TEXTS_AT_ONCE = 250
+PORTION = 1 << 20  # characters worked on at once
 PAIRS_AT_ONCE = 8_000_000  # pair counts that a task holds in memory
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _SUMS = ("n_a", "n_b", "n_groups", "n_links")
@@ -88,7 +89,8 @@ class Aligner:
     def measure(self, texts: Sequence[str]) -> list[Groups]:
         """Groups of each text, taken with one space before it.  No text may be empty."""
         ids_b = self.b.encode(list(texts), num_threads=1)
-        ids_a = [np.frombuffer(x, dtype="<i4") for x in self.a.encode([f" {t}" for t in texts])]
+        # The encoder is at its best where a text starts with a word; that word's single id is dropped again.
+        ids_a = [np.frombuffer(x, dtype="<i4")[1:] for x in self.a.encode([f"a {t}" for t in texts])]
         good = []
         for k, (text, a, b) in enumerate(zip(texts, ids_a, ids_b, strict=True)):
             whole = b" " + text.encode()
@@ -195,12 +197,13 @@ def _lists(values: Sequence[np.ndarray]) -> pa.Array:
 def _short(batches: Iterator[pa.RecordBatch], tokenizers: tuple[str, bytes]) -> Iterator[pa.RecordBatch]:
     own = aligner(tokenizers)
     for batch in batches:
-        for part in (batch.slice(at, TEXTS_AT_ONCE) for at in range(0, batch.num_rows, TEXTS_AT_ONCE)):
-            texts, found = part.column(1).to_pylist(), [Groups()] * part.num_rows
-            full = [k for k, t in enumerate(texts) if t]
+        doc_ids, whole = (c.to_pylist() for c in batch.columns)
+        for part in portions(whole, PORTION):
+            texts = whole[part]
+            found, full = [Groups()] * len(texts), [k for k, t in enumerate(texts) if t]
             for k, groups in zip(full, own.measure([texts[k] for k in full]) if full else [], strict=True):
                 found[k] = groups
-            yield _results(part.column(0).to_pylist(), found)
+            yield _results(doc_ids[part], found)
 
 
 _KEY = ["doc_id", "text_key", "copies"]
@@ -254,14 +257,12 @@ def _finished(batches: Iterator[pa.RecordBatch], tokenizers: tuple[str, bytes])
 def _measured(documents: DataFrame, tokenizers: tuple[str, bytes], stretch: int) -> DataFrame:
     """Counts, groups and linked pairs of every document."""
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    is_long = F.coalesce(F.length("text") >= stretch, F.lit(False))
+    is_long = F.coalesce(F.octet_length("text") >= stretch, F.lit(False))
     short = rows.where(~is_long).mapInArrow(lambda b: _short(b, tokenizers), _DOCUMENT_SQL)
-    parts = -(-((rows.agg(F.max(F.length("text"))).first()[0] or 0) + 1) // stretch)
-    if parts < 2:
-        return short
     # Copies of a long row are worked on once.
     long = rows.where(is_long).groupBy("doc_id", F.xxhash64("text").alias("text_key")).agg(F.count(F.lit(1)).alias("copies"), F.first("text").alias("text"))
-    cut = long.mapInArrow(lambda b: _stretches(b, stretch), f"{_KEY_SQL}, stretch string").repartition("doc_id", "text_key", "part")
+    cut = materialize(long.mapInArrow(lambda b: _stretches(b, stretch), f"{_KEY_SQL}, stretch string").repartition("doc_id", "text_key", "part"))
+    parts = (cut.agg(F.max("part")).first()[0] or 0) + 1
     fragments = cut.mapInArrow(lambda b: _fragments(b, tokenizers), _FRAGMENT_SQL)
     while parts > 1:
         fragments = fragments.groupBy(*_KEY, F.floor(F.col("part") / FAN).alias("next")).applyInArrow(lambda t: _compose(t, tokenizers), _FRAGMENT_SQL)

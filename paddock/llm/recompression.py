@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.texts import portions
 from paddock.session import materialize
 
 WINDOW = 20
@@ -90,19 +91,6 @@ class Words:
         return np.arange(len(owner)) - np.append(0, np.cumsum(counts))[owner] + self.starts[owner], owner
 
 
-def portions(texts: Sequence[str | None]) -> Iterator[slice]:
-    """Consecutive texts of about ``PORTION`` characters in all; a longer text stands alone."""
-    start = size = 0
-    for k, text in enumerate(texts):
-        n = len(text or "")
-        if size and size + n > PORTION:
-            yield slice(start, k)
-            start, size = k, 0
-        size += n + 1
-    if start < len(texts):
-        yield slice(start, len(texts))
-
-
 def _name_runs(name: np.ndarray, low: np.ndarray, high: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of equal symbols become one; where a run ends is known only with its neighbours."""
     at = np.flatnonzero(np.append(True, name[1:] != name[:-1]) | first)
@@ -186,7 +174,7 @@ def _group_task(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None = Non
     """One row for neighbouring windows that pick the same symbol, with the hash of all their words."""
     for batch in batches:
         docs, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-        for own in portions(texts):
+        for own in portions(texts, PORTION):
             words = Words(texts[own])
             starts, owner, symbol = picked_symbols(words)
             if len(starts):
@@ -213,7 +201,7 @@ def _window_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every single window of the groups asked for; ``symbol`` and ``passage`` are as for groups."""
     for batch in batches:
         docs, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-        for own in portions(texts):
+        for own in portions(texts, PORTION):
             words = Words(texts[own])
             row, at, count, passage, symbol = _marks(batch.column(2)[own], words.starts)
             # Rows that share an id are told apart by their words.
@@ -269,7 +257,7 @@ def _alone_task(batches: Iterator[pa.RecordBatch], bits: np.ndarray, with_text:
     """Finishes texts without marks; the others keep their text and wait for theirs."""
     for batch in batches:
         waits, texts = passes(bits, batch.column(0).to_numpy()), batch.column(1).to_pylist()
-        for own in portions(texts):
+        for own in portions(texts, PORTION):
             at = np.flatnonzero(~waits[own])
             rows = _kept([texts[own][k] for k in at], pa.nulls(len(at), _MARKS), with_text) if len(at) else []
             done: list[tuple] = [(None, None, None)] * (own.stop - own.start)
@@ -287,7 +275,7 @@ def _marked_task(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator
         yield done.select(["doc_id", "n_words", "n_removed", "kept"])
         batch = batch.filter(pa.array(batch.column("text").is_valid()))
         texts = batch.column("text").to_pylist()
-        for own in portions(texts):
+        for own in portions(texts, PORTION):
             rows = zip(*_kept(texts[own], batch.column("marks")[own], with_text), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id")[own], *(pa.array(c, t) for c, t in zip(rows, (pa.int64(), pa.int64(), pa.string()), strict=True))], ["doc_id", "n_words", "n_removed", "kept"])
