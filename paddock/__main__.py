@@ -12,15 +12,15 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from paddock.plans import cleaning, counts, derived, entries, export, history, profile, training
+from paddock.plans import cleaning, counts, derived, entries, export, history, models, profile, races, training
 from paddock.streaming import jobs as stream_jobs
 
-MODULES = (entries, derived, cleaning, history, counts, profile, training, export, stream_jobs)
+MODULES = (entries, derived, cleaning, history, counts, profile, races, training, models, export, stream_jobs)
 # Helpers in those modules that are not jobs of (spark, folder).
 NOT_JOBS = {
     "quarantine_entries", "prepare_entries", "categorical_columns", "clean", "checkpoint_counts",
     "place_columns", "build_training_table", "column_role", "catalog_of", "training_schema_frame",
-    "append_day", "read_export", "name_columns",
+    "append_day", "read_export", "name_columns", "profile_outcomes", "count_complete",
 }
 
 
