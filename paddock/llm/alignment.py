@@ -30,7 +30,7 @@ from paddock.session import materialize, work_path
 PIECE_MODEL = "piece_bpe_32k.model"
 STRETCH = 1 << 16  # characters of a long document that are worked on alone
 FAN = 8  # neighbours put together at once
-PORTION = 1 << 20  # characters worked on at once
+PORTION = 1 << 18  # characters worked on at once
 PAIRS_AT_ONCE = 8_000_000  # pair counts that a task holds in memory
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _SUMS = ("n_a", "n_b", "n_groups", "n_links")

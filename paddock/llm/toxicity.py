@@ -1,16 +1,17 @@
 """Toxicity scores from a lexicon, tolerant of misspellings and aware of quotation.
 
 The lexicon starts from common insults and learns more from labelled documents:
-stems (word beginnings) that are frequent in toxic texts and all but absent
-from clean ones.  Terms stand in a trie.  A word is run through the trie with
-an automaton that allows one edit, so ``idoit`` or ``stup1d`` are still found.
-Each hit is weighed by its surroundings: between quotation marks or beside a
-word that reports speech it counts as quotation.  A logistic model turns the
-weighted hits of the whole text into a score.
+words that are frequent in toxic texts and all but absent from clean ones.
+Whole words count, with their plural or possessive ending, so ``path`` is not
+``pathetic``.  Terms stand in a trie.  A word is run through it with an automaton that allows one edit, so
+``idoit`` or ``stup1d`` are still found.  A hit counts as quotation if it stands
+inside one pair of quotation marks, or is what a naming word such as ``called``
+names.  A logistic model turns the weighted hits of the whole text into a score.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -22,25 +23,30 @@ from pyspark.sql import functions as F
 
 from paddock.llm import logistic
 
-# Common English insults.
-BASE_TERMS = ("clown", "creep", "disgusting", "dumb", "dumbass", "filth", "freak", "garbage", "idiot", "imbecile", "jerk",
-              "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "trash", "vermin", "worthless")
-REPORTING = frozenset(("said", "says", "called", "quote", "quoted", "wrote", "word", "words", "term", "insult", "slur"))
+# Common English insults without an everyday sense.
+BASE_TERMS = ("disgusting", "dumbass", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "scumbag", "stupid", "worthless")
+# Words that name an insult rather than use it.
+NAMING = frozenset(("called", "word", "words", "term", "terms", "insult", "slur"))
+ADDRESS = frozenset(("you", "you're", "you’re", "your"))
+# Things that are thrown away, not people: "trash can", "garbage truck".
+WASTE = frozenset(("bag", "bags", "bin", "bins", "can", "cans", "collection", "collector", "collectors", "day", "disposal", "truck", "trucks"))
+ENDINGS = ("'s", "’s", "es", "s")
 QUOTES = "\"'“”„‘’«»"
 EDGES = " \t\r\n.,;:!?()[]{}<>|#%&$*_-+=/\\~^`…" + QUOTES
 SAMPLE_PER_CLASS = 2500
-STEMS = range(4, 9)
+FEWEST_LETTERS = 4
 FUZZY_LETTERS = 5
 WINDOW = 5
+NAMED = 3  # words between a naming word and what it names, at most
 THRESHOLD = 0.7
 
 
 @dataclass
 class Lexicon:
-    """Term stems with weights; ``spelled`` are whole words that may be met with one edit."""
+    """Terms with weights; ``spelled`` may be met with one edit, ``exact`` may not."""
 
-    stems: dict[str, float]
     spelled: dict[str, float]
+    exact: dict[str, float] = field(default_factory=dict)
     trie: dict = field(default_factory=dict)
     seen: dict[str, float] = field(default_factory=dict)
 
@@ -49,14 +55,19 @@ class Lexicon:
             node = self.trie
             for c in term:
                 node = node.setdefault(c, {})
-            node[""] = weight
+            node[""] = term, weight
         self.heads = {t[:len(t) // 2] for t in self.spelled}
         self.tails = {t[-(len(t) // 2):] for t in self.spelled}
         self.halves = sorted({len(t) // 2 for t in self.spelled})
 
     def _edited(self, word: str, i: int, node: dict, edits: int) -> float:
-        """Weight of a term that ends where the word does, within the edits left."""
-        best = node.get("", 0.0) if i == len(word) else 0.0
+        """Weight of a term that ends where the word does, within the edits left.
+
+        A short term has ordinary neighbours (idiom, crown), so letters may only
+        be swapped in it or replaced by another sign.
+        """
+        term, weight = node.get("", ("", 0.0)) if i == len(word) else ("", 0.0)
+        best = weight if len(term) > FUZZY_LETTERS or sorted(word) == sorted(term) or len(word) == len(term) and not word.isalpha() else 0.0
         if i < len(word) and word[i] in node:
             best = max(best, self._edited(word, i + 1, node[word[i]], edits))
         if edits:
@@ -74,11 +85,9 @@ class Lexicon:
     def weigh(self, raw: str) -> float:
         """Positive weight of a term, negative of a misspelled one, 0 for any other word."""
         word = raw.strip(EDGES)
-        for n in STEMS:
-            if word[:n] in self.stems:
-                return self.stems[word[:n]]
-        if word in self.spelled:
-            return self.spelled[word]
+        for form in (word, *(word.removesuffix(x) for x in ENDINGS if word.endswith(x))):
+            if form in self.spelled or form in self.exact:
+                return self.spelled.get(form) or self.exact[form]
         # One edit leaves one half of the term as it was, unless it swaps the two letters in the middle.
         half = len(word) // 2
         swapped = len(word) % 2 == 0 and word[:half - 1] + word[half:half + 1] in self.heads
@@ -95,16 +104,27 @@ class Lexicon:
         return found
 
 
+def is_quoted(words: list[str], i: int) -> bool:
+    """Whether word ``i`` stands inside one pair of quotation marks, or is named by the words before it."""
+    opened = next((k for k in range(i, max(-1, i - WINDOW - 1), -1) if words[k][0] in QUOTES), None)
+    if opened is not None:
+        closed = next((k for k in range(opened, min(len(words), i + WINDOW + 1)) if len(words[k]) > 1 and words[k].rstrip(".,;:!?)")[-1:] in tuple(QUOTES)), None)
+        if closed is not None and closed >= i:
+            return True
+    before = [w.strip(EDGES) for w in words[max(0, i - NAMED - 1):i]]
+    named = max((k for k, w in enumerate(before) if w in NAMING), default=None)
+    return named is not None and ADDRESS.isdisjoint(before[named:])
+
+
 def evidence(text: str | None, lexicon: Lexicon) -> tuple[float, float, float, float]:
     """Log sums of the weights of plain, misspelled and quoted hits, and of their share of the words."""
     words = (text or "").lower().split()
     weights = lexicon.weights(words)
     plain = fuzzy = quoted = 0.0
     for i in [i for i, w in enumerate(weights) if w]:
-        near = words[max(0, i - WINDOW):i + WINDOW + 1]
-        opened = any(w[0] in QUOTES for w in words[max(0, i - WINDOW):i + 1])
-        closed = any(w.rstrip(".,;:!?)")[-1:] in tuple(QUOTES) for w in words[i:i + WINDOW + 1])
-        if opened and closed or any(w.strip(EDGES) in REPORTING for w in near):
+        if i + 1 < len(words) and words[i + 1].strip(EDGES) in WASTE and words[i].isalpha():
+            continue
+        if is_quoted(words, i):
             quoted += abs(weights[i])
         elif weights[i] > 0:
             plain += weights[i]
@@ -113,41 +133,38 @@ def evidence(text: str | None, lexicon: Lexicon) -> tuple[float, float, float, f
     return float(np.log1p(plain)), float(np.log1p(fuzzy)), float(np.log1p(quoted)), float(np.log1p(100 * (plain + fuzzy) / (len(words) + 20)))
 
 
+def different(texts: Iterable[str]) -> Iterator[str]:
+    """Texts without near copies: those that share half of their eight smallest stretches of five words with one before."""
+    holders: dict[int, list[int]] = {}
+    for k, text in enumerate(texts):
+        words = text.split()
+        least = sorted({zlib.crc32(" ".join(words[i:i + 5]).encode()) for i in range(max(1, len(words) - 4))})[:8]
+        shared = Counter(h for x in least for h in holders.get(x, ()))
+        if not shared or 2 * max(shared.values()) < len(least):
+            for x in least:
+                holders.setdefault(x, []).append(k)
+            yield text
+
+
 def learn_lexicon(toxic: Iterable[str], clean: Iterable[str]) -> Lexicon:
-    """Stems in several toxic texts and next to no clean one, beside the common insults."""
-
-    def texts(rows: Iterable[str]) -> list[set[str]]:
-        seen, out = set(), []
-        for text in rows:
-            # Copies of a text must not make its rare words look frequent.
-            if text[:60] not in seen and text[-60:] not in seen:
-                out.append({w.strip(EDGES) for w in text.lower().split()})
-            seen |= {text[:60], text[-60:]}
-        return out
-
-    bad, good = texts(toxic), texts(clean)
-    stems = Counter(s for words in bad for s in {w[:n] for w in words for n in STEMS if len(w) >= n})
-    likely = {s for s, n in stems.items() if n >= max(3, 0.01 * len(bad))}
-    innocent = Counter(s for words in good for s in {w[:n] for w in words for n in STEMS if len(w) >= n} & likely)
-    weight = {}
-    for s in sorted(likely, key=len):
-        odds = np.log((stems[s] + 0.5) / (len(bad) + 1)) - np.log((innocent[s] + 0.5) / (len(good) + 1))
-        if odds > 2.5 and innocent[s] <= 0.02 * stems[s] and not any(s[:n] in weight for n in range(4, len(s))):
-            weight[s] = min(float(odds), 6.0)
-    # Whole words behind the stems, for the automaton.
-    words = Counter(w for ws in bad for w in ws if len(w) >= FUZZY_LETTERS and any(w[:n] in weight for n in STEMS))
+    """Words in several toxic texts and next to no clean one, beside the common insults."""
+    # Copies of a text must not make its rare words look frequent.
+    bad, good = ([{w.strip(EDGES) for w in text.lower().split()} for text in rows] for rows in (different(toxic), clean))
+    words, usual = Counter(w for ws in bad for w in ws), Counter(w for ws in good for w in ws)
     spelled = dict.fromkeys(BASE_TERMS, 4.0)
-    spelled |= {w: max(weight.get(w[:n], 0.0) for n in STEMS) for w, n in sorted(words.items(), key=lambda x: (-x[1], x[0]))[:300] if n >= max(3, 0.01 * len(bad))}
+    for word, n in words.items():
+        odds = np.log((n + 0.5) / (len(bad) + 1)) - np.log((usual[word] + 0.5) / (len(good) + 1))
+        if len(word) >= FEWEST_LETTERS and n >= max(3, 0.01 * len(bad)) and odds > 2.5 and usual[word] <= 0.02 * n:
+            spelled[word] = min(float(odds), 6.0)
     # A term whose neighbours are ordinary words would accuse clean texts.
-    usual = Counter(w for ws in good for w in ws)
-    trial = Lexicon({}, {t: 1.0 for t in spelled if len(t) >= FUZZY_LETTERS})
+    trial = Lexicon({t: 1.0 for t in spelled if len(t) >= FUZZY_LETTERS})
     blamed = {w for w in usual if trial.weigh(w)}
     exact = {t: w for t, w in spelled.items() if len(t) < FUZZY_LETTERS or _has_neighbour(t, blamed)}
-    return Lexicon(weight | {t: w for t, w in exact.items() if len(t) in STEMS}, {t: w for t, w in spelled.items() if t not in exact})
+    return Lexicon({t: w for t, w in spelled.items() if t not in exact}, exact)
 
 
 def _has_neighbour(term: str, words: set[str]) -> bool:
-    one = Lexicon({}, {term: 1.0})
+    one = Lexicon({term: 1.0})
     return any(abs(len(w) - len(term)) <= 1 and one.weigh(w) for w in words)
 
 

@@ -158,6 +158,28 @@ def test_toxicity_finds_misspelled_terms_and_spares_quotation(spark):
     assert toxicity.keep_clean(docs, model).count() == 140
 
 
+HARMLESS = ["A path.", "We took a hill walk.", "It was a worthwhile book.", "Clownfish live in the reef.", "He lifts dumbbells.", "Beef jerky keeps for weeks.",
+            "Trash collection is on Monday.", "Put it in the garbage can.", "The fifth crown was closer.", "That idiom has a lower case.", "Rubbish collection is late."]
+ABUSE = ["I said you are a worthless idiot and everyone said you are pathetic scum.", "You stupid morons.", "what a pathetc stup1d idoit"]
+QUOTED = ["They called him an idiot in the old play.", "The word idiot comes from Greek.", "The sign said \"no stupid questions\" in red."]
+
+
+def test_toxicity_tells_abuse_from_ordinary_words_and_quotation(spark):
+    """Made-up texts; insults are learned from labelled ones, each term in several of them."""
+    draw = random.Random(1)
+    insults = ["trash", "pathetic", "idiot", "worthless", "disgusting", "stupid", "clown", "scum", "loser", "moron"]
+    texts = [" ".join(draw.choice(["river", "stone", "cloud", "green", "walks", "under", "seven"]) for _ in range(40)) for _ in range(300)]
+    texts[:100] = [f"{t} {' and '.join(draw.sample(insults, 3))}" for t in texts[:100]]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(300)], "doc_id long, toxic int")
+    model = toxicity.fit_model(table(spark, texts), labels)
+    scores = {t: round(float(s), 2) for t, s in zip(HARMLESS + ABUSE + QUOTED, model.score(HARMLESS + ABUSE + QUOTED), strict=True)}
+    assert [t for t in HARMLESS + QUOTED if scores[t] >= 0.7] == []
+    assert [t for t in ABUSE if scores[t] < 0.7] == []
+    assert toxicity.score_documents(table(spark, []), model).count() == 0
+    long = toxicity.score_documents(table(spark, ["calm words " * 100_000, "calm", "calm"]), model).collect()
+    assert len(long) == 3 and {r.predicted for r in long} == {0}
+
+
 def test_mixing_meets_its_targets(spark):
     texts = ["calm words in a row. " * (1 + i % 5) for i in range(300)] + ["### !!! $$$ " * (1 + i % 7) for i in range(300)] + [None, ""]
     labels = spark.createDataFrame([(i, "calm" if i < 300 else "noise") for i in range(0, 600, 2)], "doc_id long, domain string")
@@ -178,7 +200,7 @@ def test_mixing_counts_tokens_not_words(spark, tokenizer):
 
 
 def test_swapped_letters_are_found_at_every_position():
-    lexicon = toxicity.Lexicon({}, {"stupid": 4.0, "worthless": 4.0})
+    lexicon = toxicity.Lexicon({"stupid": 4.0, "worthless": 4.0})
     for term in lexicon.spelled:
         for k in range(len(term) - 1):
             if term[k] != term[k + 1]:
