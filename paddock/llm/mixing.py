@@ -13,6 +13,7 @@ so a pass reads a narrow table and returns one row.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ from paddock.session import materialize
 SAMPLE_ROWS = 5000
 STEPS = 25
 TOLERANCE = 1e-4
+LOG = logging.getLogger(__name__)
 _SYMBOLS = [c for c in range(33, 127) if not chr(c).isalnum()]
 
 
@@ -42,17 +44,20 @@ def traits(text: str | None) -> np.ndarray:
 def fit_domains(documents: DataFrame, labelled: DataFrame, sample: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
     """Domain names and one logistic model each, from at most ``sample`` labelled documents.
 
-    ``labelled`` has ``doc_id`` and ``domain`` (text); rows with a null are ignored.
+    ``labelled`` has ``doc_id`` and ``domain`` (text); rows with a null are
+    ignored.  Without a labelled document there are no domains.
     """
     drawn = labelled.where("doc_id IS NOT NULL AND domain IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample)
     rows = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "domain").collect()
     if not rows:
-        raise ValueError("no labelled document to fit domains on")
+        return [], np.zeros((0, 0))
     x, names = np.array([traits(r.text) for r in rows]), sorted({r.domain for r in rows})
     return names, np.array([logistic.fit(x, np.array([r.domain == n for r in rows], dtype=float), ridge=0.02) for n in names])
 
 
 def _posteriors(texts: list[str | None], models: np.ndarray) -> np.ndarray:
+    if not len(models):
+        return np.zeros((len(texts), 0))
     x = np.array([traits(t) for t in texts])
     p = np.column_stack([logistic.probability(x, m) for m in models]) + 1e-9
     return p / p.sum(axis=1, keepdims=True)
@@ -85,6 +90,8 @@ def _fit(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], w
     definition = tokenizer or tokenizer_json()
     table = materialize(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda b: _posterior_task(b, models, definition), "doc_id long, tokens long, posterior array<double>"))
+    if not names:
+        return table, models, []
     wanted = np.array([weights.get(n, 0.0) for n in names])
     if wanted.sum() <= 0:
         raise ValueError(f"no weight for any of the domains {names}")
@@ -104,6 +111,9 @@ def _fit(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], w
         before, now = now, total(*(_rate(steps, most) * q for q in p))
         if np.abs(now - before).sum() <= TOLERANCE * target.sum():
             break
+    gap = np.abs(now - target).sum() / max(target.sum(), 1.0)
+    if gap > TOLERANCE:
+        LOG.warning("the mixture misses its targets by %.2g of all tokens", gap)
     return table, models, steps
 
 
@@ -117,7 +127,9 @@ def mix(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], wh
     ``copies`` rounds the rate up or down by a hash of the id, so that it is
     right on average.  Tokens are those of ``tokenizer``, a JSON definition; by
     default it is read from the tokenizer folder.  A null text has none,
-    repeated rows get equal rates, and an empty table gives no rows.
+    repeated rows get equal rates, and an empty table gives no rows.  Without any
+    labelled document every row is taken once.  If the bounds keep the mixture
+    from its targets, a warning names the gap.
     """
     if documents.isEmpty():
         return documents.sparkSession.createDataFrame([], "doc_id long, tokens long, posterior array<double>, rate double, copies int")

@@ -61,6 +61,8 @@ def records(content: bytes, width: int, at: int = 0) -> Iterator[tuple[int, int,
 
 def _frames(batches: Iterator[pa.RecordBatch], definition: str, width: int) -> Iterator[pa.RecordBatch]:
     words = encoder(definition)
+    if len(words.sizes) > 1 << 8 * width:
+        raise ValueError(f"ids of this tokenizer need more than {width} bytes")
     for batch in batches:
         for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
             ids = words.encode(part.column(1).to_pylist())
@@ -87,6 +89,8 @@ def write_records(documents: DataFrame, folder: str, tokenizer: str, width: int
     Every document ends with id 0, so a null or empty text is that id alone.
     Rows without a ``doc_id`` come first.  Rows that share one keep a record
     each and may be spread over files.  ``file_bytes`` of text go to one file.
+    An empty table leaves no records.  A tokenizer with more ids than ``width``
+    bytes can hold is an error.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     size = rows.agg(F.sum(F.octet_length("text") + F.lit(16))).first()[0] or 0
@@ -113,8 +117,9 @@ def document_offsets(index: DataFrame) -> DataFrame:
     Only one row a file takes part in the running sum.
     """
     totals = index.groupBy("file").agg(F.sum("n_tokens").alias("ids"))
-    name = F.element_at(F.split("file", "/"), -1)
-    ahead = totals.select("file", (F.sum("ids").over(Window.orderBy(name)) - F.col("ids")).alias("ahead"))
+    # By number: as text, part-100000 would come before part-10001.
+    number = F.regexp_extract("file", r"part-(\d+)[^/]*$", 1).cast("long")
+    ahead = totals.select("file", (F.sum("ids").over(Window.orderBy(number)) - F.col("ids")).alias("ahead"))
     return index.join(ahead, "file").select(
         "doc_id", (F.col("ahead") + F.col("before")).alias("start"), "n_tokens", "ids_crc32", "file", "offset", "length")
 

@@ -31,6 +31,15 @@ def test_poor_texts_are_thinned_out_whatever_their_id(spark, tmp_path):
     assert 0 < sum(r.source == "poor" and r.doc_id is None for r in kept) < 100
 
 
+def test_documents_without_labels_and_with_any_column_name(spark, tmp_path):
+    rows = [(i, t, f"s{i}") for i, t in enumerate(passages(4))]
+    spark.createDataFrame(rows, "doc_id long, text string, row_number string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(str(tmp_path / "documents.parquet")), "")
+    assert sorted(tuple(r) for r in kept.collect()) == rows
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 1, 2, 3}
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))

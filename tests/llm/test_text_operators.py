@@ -77,6 +77,17 @@ def test_records_round_trip(spark, tokenizer):
     assert {r.doc_id: r.ids for r in records.read_shuffled(spark, folder, 5).collect()} == {i: ids(words, t) for i, t in enumerate(ODD)}
 
 
+def test_files_follow_their_numbers(spark, tokenizer):
+    files = [f"file:/x/part-{k}-a-c000.txt" for k in (99998, 99999, 100000, 100001)]
+    index = spark.createDataFrame([(f, 0, 0, 9, k, 0, 10 + k, 0) for k, f in enumerate(files)], records.INDEX_SCHEMA)
+    assert {r.doc_id: r.start for r in records.document_offsets(index).collect()} == {0: 0, 1: 10, 2: 21, 3: 33}
+    folder = work_path(spark, "records")
+    records.write_records(table(spark, []), folder, tokenizer)
+    assert records.document_offsets(records.write_index(spark, folder)).count() == 0
+    with pytest.raises(Exception, match="more than 1 bytes"):
+        records.write_records(table(spark, ["a"]), work_path(spark, "records"), tokenizer, width=1)
+
+
 def test_damaged_record_is_an_error():
     good = records.frame(None, np.arange(5, dtype="<u4").tobytes(), 2) + b"\n"
     assert [r[2] for r in records.records(good, 2)] == [None]
@@ -207,6 +218,13 @@ def test_swapped_letters_are_found_at_every_position():
                 assert lexicon.weigh(term[:k] + term[k + 1] + term[k] + term[k + 2:]) == -4.0
 
 
+def test_mixing_without_labels_takes_every_row_once(spark):
+    none = spark.createDataFrame([], "doc_id long, domain string")
+    rows = mixing.mix(table(spark, ["calm words", "calm words", None]), none, {"calm": 1.0}).collect()
+    assert [(r.rate, r.copies) for r in rows] == [(1.0, 1)] * 3
+    assert mixing.draw(table(spark, ["calm words", None]), none, {"calm": 1.0}, most=1.0).count() == 2
+
+
 def test_mixing_an_empty_table_gives_no_rows(spark):
     labels = spark.createDataFrame([(0, "calm")], "doc_id long, domain string")
     some, none = (mixing.mix(table(spark, texts), labels, {"calm": 1.0}) for texts in (["calm words"], []))
