@@ -21,9 +21,6 @@ from paddock.llm.tokens import tokenizer_json
 from paddock.session import work_path
 from paddock.sources.tables import read_table
 
-ROW = "_row_number"
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, does not reject."""
     model = toxicity.fit_model(docs, read_table(spark, folder, "labels"))
@@ -37,13 +34,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     share an id or have none.
     """
     # Row numbers hold only for one reading of the rows, so they are written down with them.
-    path = work_path(spark, "corpus", "numbered")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    path, number = work_path(spark, "corpus", "numbered"), "row_number"
+    while number in map(str.lower, docs.columns):
+        number += "_"
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select(F.col("first")[ROW].alias(ROW)), ROW, "left_semi").select(*docs.columns)
+    groups = simhash.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias(number), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", number)
+    first = groups.join(rows.select(number, "doc_id"), number).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(F.col("first")[number].alias(number)), number, "left_semi").select(*docs.columns)
 
 
 def mix_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
