@@ -56,9 +56,27 @@ class Lexicon:
             for c in term:
                 node = node.setdefault(c, {})
             node[""] = term, weight
-        self.heads = {t[:len(t) // 2] for t in self.spelled}
-        self.tails = {t[-(len(t) // 2):] for t in self.spelled}
-        self.halves = sorted({len(t) // 2 for t in self.spelled})
+        long = [t for t in self.spelled if len(t) > FUZZY_LETTERS]
+        self.heads, self.tails = {t[:len(t) // 2] for t in long}, {t[-(len(t) // 2):] for t in long}
+        self.halves = sorted({len(t) // 2 for t in long})
+        least = self.halves[0] if long else 1
+        self.starts, self.ends = {t[:least] for t in self.heads}, {t[-least:] for t in self.tails}
+        self.least = least
+        self.letters = {"".join(sorted(t)) for t in self.spelled if len(t) <= FUZZY_LETTERS}
+
+    def _may_be_edited(self, word: str) -> bool:
+        """A quick test that no misspelled term fails.
+
+        One edit leaves one half of a long term as it was, unless it swaps the
+        two letters in the middle.  A short one keeps its letters or holds a sign.
+        """
+        half = len(word) // 2
+        swapped = len(word) % 2 == 0 and word[:half - 1] + word[half:half + 1] in self.heads
+        short = len(word) <= FUZZY_LETTERS and (not word.isalpha() or "".join(sorted(word)) in self.letters)
+        if swapped or short:
+            return True
+        likely = word[:self.least] in self.starts or word[-self.least:] in self.ends
+        return likely and any(word[:n] in self.heads or word[-n:] in self.tails for n in self.halves)
 
     def _edited(self, word: str, i: int, node: dict, edits: int) -> float:
         """Weight of a term that ends where the word does, within the edits left.
@@ -85,13 +103,10 @@ class Lexicon:
     def weigh(self, raw: str) -> float:
         """Positive weight of a term, negative of a misspelled one, 0 for any other word."""
         word = raw.strip(EDGES)
-        for form in (word, *(word.removesuffix(x) for x in ENDINGS if word.endswith(x))):
+        for form in [word] if word[-1:] != "s" else [word, *(word.removesuffix(x) for x in ENDINGS if word.endswith(x))]:
             if form in self.spelled or form in self.exact:
                 return self.spelled.get(form) or self.exact[form]
-        # One edit leaves one half of the term as it was, unless it swaps the two letters in the middle.
-        half = len(word) // 2
-        swapped = len(word) % 2 == 0 and word[:half - 1] + word[half:half + 1] in self.heads
-        if len(word) >= FUZZY_LETTERS - 1 and (swapped or any(word[:n] in self.heads or word[-n:] in self.tails for n in self.halves)):
+        if len(word) >= FUZZY_LETTERS - 1 and self._may_be_edited(word):
             return -self._edited(word, 0, self.trie, 1)
         return 0.0
 
