@@ -24,6 +24,7 @@ results.
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ from paddock.racing import (
     POST_RACE_COLUMNS,
     WARMUP_DAYS,
 )
-from paddock.session import materialize
+from paddock.session import materialize, work_path
 from paddock.sources import tables
 
 HORSE = ["_text_horse_name"]
@@ -192,23 +193,57 @@ def append_day(
     return table.join(day_rows.select("entry_id"), "entry_id", "left_semi")
 
 
-def daily_feature_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Training rows of the last race day, appended to a table fitted on all earlier days.
+@dataclass
+class TableParameters:
+    """What every part of one training table shares: category codes, entry cap and the date the warm-up is measured from."""
 
-    The stored category dictionary pins the codes of the columns it covers;
-    the remaining columns, the cap and the warm-up start come from the
-    earlier days, as they would from the table being extended.
+    dictionary: DataFrame
+    cap: int
+    start: _dt.date | None
+
+    def save(self, path: str) -> None:
+        spark = self.dictionary.sparkSession
+        self.dictionary.write.parquet(f"{path}/codes")
+        spark.createDataFrame([(self.cap, self.start)], "cap int, start date").write.parquet(f"{path}/bounds")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> TableParameters:
+        cap, start = spark.read.parquet(f"{path}/bounds").first()
+        return TableParameters(spark.read.parquet(f"{path}/codes"), cap, start)
+
+
+def fit_parameters(rows: DataFrame, stored: DataFrame | None = None) -> TableParameters:
+    """Parameters of a table over ``rows``; columns that the ``stored`` codes cover keep these."""
+    prepared = materialize(prepare_entries(rows))
+    covered = set() if stored is None else {r[0] for r in stored.select("column_name").distinct().collect()}
+    rest = [c for c in categorical_columns(prepared) if c not in covered]
+    dictionary = fit_category_codes(prepared, rest)
+    if stored is not None:
+        dictionary = stored.unionByName(dictionary)
+    cap = history.largest_group(prepared, ["horse_name"]) - CAP_MARGIN
+    return TableParameters(dictionary, cap, prepared.agg(F.min(race_date())).first()[0])
+
+
+def daily_feature_append(spark: SparkSession, folder: str, days: int = 2) -> DataFrame:
+    """A training table written once and then extended by the last ``days`` race days, one after the other.
+
+    The parameters are fitted before the first of these days, saved beside the
+    table and loaded for every append, so all rows share one set of codes.
+    Stored category codes pin the columns that they cover.
     """
     rows = current(spark, folder)
-    last = rows.agg(F.max(race_date())).first()[0]
-    before = rows.where(race_date() < F.lit(last))
-    today = rows.where(race_date() == F.lit(last))
-    prepared = materialize(prepare_entries(before))
-    stored = saved_codes(tables.category_codes(spark, folder))
-    covered = {r[0] for r in stored.select("column_name").distinct().collect()}
-    rest = [c for c in categorical_columns(prepared) if c not in covered]
-    dictionary = stored.unionByName(fit_category_codes(prepared, rest)) if rest else stored
-    per_horse = prepared.groupBy("horse_name").agg(F.count(F.lit(1)).alias("n"))
-    cap = (per_horse.agg(F.max("n")).first()[0] or 0) - CAP_MARGIN
-    start = prepared.agg(F.min(race_date())).first()[0]
-    return append_day(before, today, dictionary, cap, start)
+    dated = rows.select(race_date().alias("date")).where("date IS NOT NULL")
+    recent = sorted(r[0] for r in dated.distinct().orderBy(F.desc("date")).limit(days).collect())
+    before = rows.where(race_date() < F.lit(recent[0])) if recent else rows
+    path = work_path(spark, "extended_table")
+    fit_parameters(before, saved_codes(tables.category_codes(spark, folder))).save(f"{path}/parameters")
+    build_training_table(before, *_loaded(spark, path)).write.parquet(f"{path}/rows")
+    for day in recent:
+        new = append_day(rows.where(race_date() < F.lit(day)), rows.where(race_date() == F.lit(day)), *_loaded(spark, path))
+        new.write.mode("append").parquet(f"{path}/rows")
+    return spark.read.parquet(f"{path}/rows")
+
+
+def _loaded(spark: SparkSession, path: str) -> tuple[DataFrame, int, _dt.date | None]:
+    own = TableParameters.load(spark, f"{path}/parameters")
+    return own.dictionary, own.cap, own.start

@@ -4,11 +4,12 @@ from pyspark.sql import functions as F
 
 from conftest import folder
 from paddock.functions.dates import race_date
-from paddock.operators.encoding import fit_category_codes
+from paddock.operators.encoding import fit_category_codes, saved_codes
 from paddock.plans import training
 from paddock.plans.cleaning import categorical_columns, prepare_entries
 from paddock.plans.common import current
 from paddock.session import materialize
+from paddock.sources.tables import category_codes
 from rows import entries, on_day
 
 
@@ -24,6 +25,17 @@ def test_append_day_equals_the_full_table_on_that_day(spark):
     assert appended.exceptAll(full.select(*appended.columns)).count() == 0
 
 
+def test_a_table_extended_by_days_has_one_set_of_codes(spark):
+    path = folder("sf0.001")
+    rows = current(spark, path)
+    last = [r[0] for r in rows.select(race_date()).distinct().orderBy(F.desc(race_date())).limit(2).collect()]
+    own = training.fit_parameters(rows.where(race_date() < F.lit(min(last))), saved_codes(category_codes(spark, path)))
+    whole = training.build_training_table(rows, own.dictionary, own.cap, own.start)
+    extended = training.daily_feature_append(spark, path).where(F.col("date") >= F.lit(min(last)))
+    assert extended.select("date").distinct().count() == 2
+    assert extended.exceptAll(whole.select(*extended.columns)).count() == 0
+
+
 def test_catalog_roles(spark):
     roles = {r["column_name"]: r["role"] for r in training.feature_catalog(spark, folder("sf0.001")).collect()}
     assert roles["rank"] == "label"
