@@ -20,7 +20,7 @@ MODULES = (entries, derived, cleaning, history, counts, profile, races, training
 NOT_JOBS = {
     "quarantine_entries", "prepare_entries", "categorical_columns", "clean", "checkpoint_counts",
     "place_columns", "build_training_table", "column_role", "catalog_of", "training_schema_frame",
-    "append_day", "TableParameters", "fit_parameters", "read_export", "name_columns", "profile_outcomes", "count_complete",
+    "append_day", "encode_prepared", "TableParameters", "fit_parameters", "read_export", "name_columns", "profile_outcomes", "count_complete",
 }
 
 
