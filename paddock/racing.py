@@ -76,6 +76,14 @@ FINAL_DROP_COLUMNS = (
     "last_3f", "rpci", "pci3", "leg_typ", "pci", "age",
 )
 
+# Columns of an entry that are recorded during or after its race.  The weights belong to
+# them: they stay empty for a horse that did not finish.
+RESULT_COLUMNS = (
+    "rank", "time", "time_diff", "last_3f", "last_3f_diff", "ave_3f", "rank_corner1",
+    "rank_corner2", "rank_corner3", "pci", "pci3", "rpci", "leg_typ", "prize", "time_text",
+    "race_comment", "finish_order", "horse_weight", "weight_change", "standard_time",
+)
+
 # Roles in the training table's feature catalog.
 ID_COLUMNS = ("entry_id", "horse_name_original", "race_key", "date", "year_yyyy", "month_mm", "day_dd")
 LABEL_COLUMNS = ("rank",)

@@ -1,6 +1,7 @@
 """Races as a whole, features and winner models on hand-made rows."""
 
 import datetime as dt
+import math
 import random
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from paddock.models import features, winner
 from paddock.operators import rivals
 from paddock.plans import races
+from paddock.plans.models import predict_card
 from paddock.plans.common import keyed, loose_horse_key
 from rows import entries, on_day
 
@@ -90,3 +92,50 @@ def test_a_table_without_winners_gives_even_chances(spark):
     assert winner.cut_dates(rows.limit(0), [0.5]) == [dt.date.max]
 
 
+def test_a_card_is_predicted_from_earlier_days_alone(spark):
+    # Made-up seasons: horse a wins three races in four, and the last day has a new horse and a scratched one.
+    draw, days = random.Random(4), []
+    for k in range(60):
+        order = sorted("abcd", key=lambda h: (h != "a" if draw.random() < 0.75 else 0, draw.random()))
+        days.append((12 * k, {h: 1 + i for i, h in enumerate(order)}))
+    rows = runs(spark, *days, (730, {"d": 1, "b": 2, "a": 3, "e": 4}))
+    day = F.col("entry_id") > 240
+    ran = rows.withColumn("abnormal_code", F.when(F.col("entry_id") == 243, 1).otherwise(0))
+    found = {r.horse_name: r for r in predict_card(ran).collect()}
+    assert set(found) == set("abde") and sum(r.win_chance for r in found.values()) == pytest.approx(1)
+    assert found["a"].choice == 1 and found["a"].date == dt.date(2016, 12, 31)
+    # No result of the day, not even text that is no number, changes a chance.
+    other = rows.select(*[F.when(~day, F.col(c)).alias(c) if c in ("rank", "time", "horse_weight", "prize", "abnormal_code") else
+                          F.when(day, "----").otherwise(F.col(c)).alias(c) if c == "time_diff" else F.col(c) for c in rows.columns])
+    again = {r.horse_name: r for r in predict_card(other).collect()}
+    assert {h: (r.choice, round(r.win_chance, 9)) for h, r in again.items()} == {h: (r.choice, round(r.win_chance, 9)) for h, r in found.items()}
+    assert predict_card(rows.limit(0)).count() == 0
+    only = predict_card(rows.where(day)).collect()
+    assert {round(r.win_chance, 9) for r in only} == {0.25} and {r.choice for r in only} == {1}
+
+
+def test_strengths_solve_their_equations(spark):
+    draw = random.Random(8)
+    days = []
+    for day in range(40):
+        field = draw.sample("abcdefghijkl" if day % 2 else "mnopqrs", 5)
+        days.append((day, {h: draw.choice([1, 2, 2, 3, 4, None]) for h in field}))
+    # Always ahead, alone in its race, and twice in one race with the better rank second.
+    days += [(50 + k, {"z": 1, "a": 2}) for k in range(5)] + [(60, {"x": 1}), (61, {"b": 4, "m": 3, "b again": 1})]
+    found = {r.horse_name: r for r in races.rate_horses(runs(spark, *days)).collect()}
+    log = {h: math.log(r.strength) for h, r in found.items()}
+    met, ahead, expected = (dict.fromkeys(found, 0) for _ in range(3))
+    for _, field in days:
+        best = {}
+        for name, rank in field.items():
+            if rank is not None:
+                best[name[0]] = min(rank, best.get(name[0], rank))
+        for h, own in best.items():
+            for other in (o for o in best if best[o] != own):
+                met[h] += 1
+                ahead[h] += own < best[other]
+                expected[h] += 1 / (1 + math.exp(log[other] - log[h]))
+    assert {h: (r.comparisons, r.ahead) for h, r in found.items()} == {h: (met[h], ahead[h]) for h in found}
+    assert max(abs(ahead[h] - log[h] - expected[h]) for h in found) < 1e-3
+    assert found["x"].strength == 1 and found["z"].strength > found["a"].strength
+    assert races.rate_horses(runs(spark, *days).limit(0)).count() == 0
