@@ -1,9 +1,14 @@
-"""Packing of tokenized documents into fixed-size sequences without padding.
+"""Packing of tokenized documents into sequences of several lengths, without padding.
 
-Long documents fill whole windows.  What is left of each document joins one
-list, sorted by size.  A window takes the longest remainder that still fits,
-again and again, and closes with one cut that fits exactly.  The last ids of a
-task, too few for a window, are laid out in sequences of smaller powers of two.
+Long documents fill whole windows.  What is left of each document goes to the
+shortest context size that holds it: the window, its half or its quarter.  The
+sizes are packed from the longest on.  A sequence starts with a remainder of its
+own size, takes the longest remainder that still fits, again and again, also
+from the shorter sizes, and closes with one cut that fits exactly.  The last ids
+of a task are laid out in sequences of smaller powers of two.
+
+Sequences of one length are dealt to training steps, so that every step has as
+many ids and about as much attention work.
 
 Packing needs no shuffle: every task packs the documents it reads, block by
 block, and a block is bounded by its number of tokens.
@@ -24,17 +29,23 @@ from paddock.llm.tokens import encoder
 
 END_ID = bytes(4)
 BLOCK_TOKENS = 4_000_000
-STEP_SEQUENCES = 8
+STEP_SEQUENCES = 8  # whole windows in a training step; shorter sequences count by their length
+TIERS = 3
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long, sequence_length long, step_group long")
 
 Piece = tuple[int, int, int]  # document (index in its block), first id, number of ids
 
 
+def tier_sizes(window: int) -> list[int]:
+    """Context sizes from the longest on: the window, its half, its quarter."""
+    return [window >> k for k in range(TIERS) if window >> k]
+
+
 def fill_windows(lengths: list[int], window: int, last: bool = True) -> tuple[list[list[Piece]], list[Piece]]:
     """Lay out documents of the given lengths; returns full sequences and the pieces left over.
 
-    With ``last`` the rest is cut at tier sizes (powers of two) as well and nothing is left.
+    With ``last`` the rest is cut at smaller powers of two as well and nothing is left.
     """
     sequences: list[list[Piece]] = []
     rest: list[tuple[int, int, int]] = []  # (ids, document, first id), ascending
@@ -45,9 +56,12 @@ def fill_windows(lengths: list[int], window: int, last: bool = True) -> tuple[li
             rest.append((n - whole, doc, whole))
     rest.sort()
     total = sum(x[0] for x in rest)
-    while total >= window:
-        sequences.append(_fill(rest, window))
-        total -= window
+    for size in tier_sizes(window):
+        # Sorted by length, the remainders of the longest size still open stand last.
+        least = size // 2 if size > tier_sizes(window)[-1] else 0
+        while total >= size and rest[-1][0] > least:
+            sequences.append(_fill(rest, size))
+            total -= size
     left = [(doc, at, n) for n, doc, at in rest]
     if not last:
         return sequences, left
@@ -83,6 +97,20 @@ def step_groups(sequences: list[list[Piece]], per_step: int) -> list[int]:
     return group
 
 
+def deal_steps(sequences: list[list[Piece]], window: int) -> tuple[list[int], int]:
+    """The step of each sequence, and the number of steps; a step holds sequences of one length."""
+    by_size: dict[int, list[int]] = {}
+    for i, pieces in enumerate(sequences):
+        by_size.setdefault(sum(p[2] for p in pieces), []).append(i)
+    steps, used = [0] * len(sequences), 0
+    for size, own in by_size.items():
+        per_step = STEP_SEQUENCES * window // size
+        for i, step in zip(own, step_groups([sequences[i] for i in own], per_step), strict=True):
+            steps[i] = used + step
+        used += -(-len(own) // per_step)
+    return steps, used
+
+
 def _pack_task(batches: Iterator[pa.RecordBatch], definition: str, window: int) -> Iterator[pa.RecordBatch]:
     words = encoder(definition)
     base = TaskContext.get().partitionId() << 36
@@ -94,7 +122,8 @@ def _pack_task(batches: Iterator[pa.RecordBatch], definition: str, window: int)
         nonlocal docs, origin, held, used, steps
         sequences, left = fill_windows([len(ids) // 4 for _, ids in docs], window, last)
         rows = []
-        for i, (pieces, step) in enumerate(zip(sequences, step_groups(sequences, STEP_SEQUENCES), strict=True)):
+        dealt, new_steps = deal_steps(sequences, window)
+        for i, (pieces, step) in enumerate(zip(sequences, dealt, strict=True)):
             size, offset = sum(p[2] for p in pieces), 0
             for doc, at, n in pieces:
                 doc_id, ids = docs[doc]
@@ -102,7 +131,7 @@ def _pack_task(batches: Iterator[pa.RecordBatch], definition: str, window: int)
                 rows.append((doc_id, first + at, n, zlib.crc32(ids[4 * at:4 * (at + n)]), whole, base + used + i, offset, size, base + steps + step))
                 offset += n
         used += len(sequences)
-        steps += -(-len(sequences) // STEP_SEQUENCES)
+        steps += new_steps
         kept = [(docs[doc][0], docs[doc][1][4 * at:4 * (at + n)], (origin[doc][0] + at, origin[doc][1])) for doc, at, n in left]
         docs, origin = [x[:2] for x in kept], [x[2] for x in kept]
         held = sum(len(ids) // 4 for _, ids in docs)
@@ -122,7 +151,7 @@ def _pack_task(batches: Iterator[pa.RecordBatch], definition: str, window: int)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, window: int = 1024) -> DataFrame:
-    """Pack every document into sequences of ``window`` ids (a power of two).
+    """Pack every document into sequences of ``window`` ids (a power of two), its half and its quarter.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     ``tokenizer`` is the tokenizer's JSON definition.  Each text is encoded

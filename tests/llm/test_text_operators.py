@@ -59,6 +59,24 @@ def test_packing_covers_every_id_once_without_padding(spark, tokenizer):
     assert packing.pack_documents(table(spark, []), tokenizer).count() == 0
 
 
+def test_documents_are_packed_by_context_size():
+    draw = random.Random(5)
+    lengths = [draw.choice([5, 60, 200, 300, 500, 700, 1000, 5000]) for _ in range(400)]
+    for last in (False, True):
+        sequences, left = packing.fill_windows(lengths, 1024, last)
+        sizes = [sum(p[2] for p in s) for s in sequences]
+        assert all(size & (size - 1) == 0 and size <= 1024 for size in sizes) and sum(size < 256 for size in sizes) <= (8 if last else 0)
+        assert sum(p[2] for p in left) < 1024 and (not last or not left)
+        pieces = sorted(p for s in [*sequences, left] for p in s)
+        for doc, n in enumerate(lengths):
+            own = [(at, size) for d, at, size in pieces if d == doc]
+            assert [at for at, _ in own] == [sum(size for _, size in own[:k]) for k in range(len(own))] and sum(size for _, size in own) == n
+    # Remainders of a size don't end up in longer windows once these are closed.
+    assert [sum(p[2] for p in s) for s in packing.fill_windows([900, 124, *[400, 112] * 3, *[200, 56] * 4], 1024)[0]] == [1024, *[512] * 3, *[256] * 4]
+    steps, n = packing.deal_steps([[(0, 0, 1024)]] * 16 + [[(0, 0, 256)]] * 40, 1024)
+    assert n == 4 and sorted(steps) == [0] * 8 + [1] * 8 + [2] * 20 + [3] * 20
+
+
 def test_step_groups_are_even():
     groups = packing.step_groups([[(0, 0, n)] for n in range(1, 17)], 4)
     work = [sum((i + 1) ** 2 for i, g in enumerate(groups) if g == k) for k in range(4)]
