@@ -7,9 +7,10 @@ after a stop, even one stopped in the middle of a write, replaces its own
 partial output instead of adding to it.  Progress lives in the stream's
 checkpoint; results are read back as views over the batch folders.
 
-* ``upsert_entries``: keeps a version table keyed by entry_id (merge on
-  read); its current view holds the latest delivered version of each entry,
-  so an older version arriving later never wins.
+* ``upsert_entries``: keeps a table with the latest delivered version of each
+  entry, so an older version arriving later never wins.  Changes are merged
+  into it once they have grown to its size.  Merged copies that a newer one
+  replaced stay on disk for their readers; nothing else needs them.
 * ``validate_stream``: routes failing rows with reasons to a quarantine table
   and passing rows to a clean table.
 * ``horse_form_stream`` / ``jockey_form_stream``: keep placing counts up to
@@ -73,12 +74,6 @@ def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest_versions(rows, keys, BATCH).drop(BATCH)
 
 
-def current_view(spark: SparkSession, table: str) -> DataFrame:
-    """The latest delivered version of each entry in a version table."""
-    versions = batch_view(spark, table, RACE_ENTRY_SCHEMA).drop(BATCH)
-    return latest_versions(versions, ["entry_id"], "delivered_at")
-
-
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
     """Start ``handler`` on every micro-batch, with progress in ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -92,22 +87,74 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
 # -- upsert ---------------------------------------------------------------
 
 
+MARK_SCHEMA = T.StructType([T.StructField("upto", T.LongType()), T.StructField("rows", T.LongType())])
+
+
+def _last_mark(spark: SparkSession, table: str) -> tuple[int, int, int]:
+    """Number of the newest merged copy, the last batch it covers and its rows; (-1, -1, 0) before the first."""
+    last = batch_view(spark, f"{table}/marks", MARK_SCHEMA).orderBy(F.desc(BATCH)).first()
+    return (last[BATCH], last["upto"], last["rows"]) if last else (-1, -1, 0)
+
+
+def _changes(spark: SparkSession, table: str, upto: int) -> DataFrame:
+    """Rows of the batches after ``upto``, with their batch id."""
+    return batch_view(spark, f"{table}/changes", RACE_ENTRY_SCHEMA).where(F.col(BATCH) > upto)
+
+
+def _write_merged(rows: DataFrame, table: str, number: int, upto: int) -> None:
+    """Write a merged copy, then its mark: without the mark nothing reads the copy."""
+    spark = rows.sparkSession
+    write_batch(latest_versions(rows, ["entry_id"], "delivered_at"), f"{table}/merged", number)
+    count = spark.read.schema(RACE_ENTRY_SCHEMA).parquet(f"{table}/merged/{BATCH}={number}").count()
+    write_batch(spark.createDataFrame([(upto, count)], MARK_SCHEMA), f"{table}/marks", number)
+
+
+def _held_versions(spark: SparkSession, table: str) -> DataFrame:
+    number, upto, _ = _last_mark(spark, table)
+    changes = _changes(spark, table, upto).drop(BATCH)
+    if number < 0:
+        return changes
+    return spark.read.schema(RACE_ENTRY_SCHEMA).parquet(f"{table}/merged/{BATCH}={number}").unionByName(changes)
+
+
+def current_view(spark: SparkSession, table: str) -> DataFrame:
+    """The latest delivered version of each entry in an upsert table."""
+    return latest_versions(_held_versions(spark, table), ["entry_id"], "delivered_at")
+
+
+def merge_changes(spark: SparkSession, table: str) -> None:
+    """Merge all changes into a copy with one row per entry; call it only while no batch is running."""
+    number, upto, _ = _last_mark(spark, table)
+    last = _changes(spark, table, upto).agg(F.max(BATCH)).first()[0]
+    if last is not None:
+        _write_merged(_held_versions(spark, table), table, number + 1, last)
+
+
 def upsert_handler(table: str) -> Callable[[DataFrame, int], None]:
-    """Write the newest version of each entry in the batch to the version table.
+    """Upsert a batch into the table at ``table``.
 
-    The batch is never compared with what the table holds, so its cost does
-    not grow with the table: the current view keeps, per entry, the version
-    with the latest delivery time, whatever batch it came in.
+    The table is a merged copy with one row per entry, and the changes of later
+    batches.  Once the changes have as many rows as the copy, they are merged
+    into a new one.  So a batch costs its own rows and, on average, about as
+    many rows of merging, and a reader never meets more than twice the table.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_versions(batch, ["entry_id"], "delivered_at"), table, batch_id)
+        spark = batch.sparkSession
+        number, upto, rows = _last_mark(spark, table)
+        if batch_id <= upto or number < 0:
+            # The first batch, or one that was merged just before a stop: merging it again changes nothing.
+            _write_merged(_held_versions(spark, table).unionByName(batch), table, number + 1, max(batch_id, upto))
+            return
+        write_batch(latest_versions(batch, ["entry_id"], "delivered_at"), f"{table}/changes", batch_id)
+        if _changes(spark, table, upto).count() >= rows:
+            _write_merged(_held_versions(spark, table), table, number + 1, batch_id)
 
     return handle
 
 
 def upsert_entries(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge a delivery stream into the version table at ``table``."""
+    """Merge a delivery stream into the upsert table at ``table``."""
     return run_stream(stream, upsert_handler(table), checkpoint, available_now, None)
 
 

@@ -25,9 +25,10 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entry_upsert_stream(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
-    """The version table after all deliveries: the current version of each entry."""
+    """The upsert table after all deliveries: one row per entry, its current version."""
     base = base or work_path(spark, "entry_upsert_stream")
     deliveries.upsert_entries(_stream(spark, folder), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    deliveries.merge_changes(spark, f"{base}/table")
     return deliveries.current_view(spark, f"{base}/table")
 
 

@@ -68,10 +68,37 @@ def same(a, b):
 
 
 def test_upsert_survives_restart(spark, deliveries_dir, tmp_path):
-    base, df = interrupted_run(spark, deliveries_dir, tmp_path, "upsert", "table")
+    base, df = interrupted_run(spark, deliveries_dir, tmp_path, "upsert", "table/changes")
     assert same(deliveries.current_view(spark, f"{base}/table"), current_entries(df))
 
 
+def test_upsert_table_is_merged_and_survives_stops(spark, deliveries_dir, tmp_path):
+    src, df = deliveries_dir
+    table, parts = str(tmp_path / "table"), [spark.read.parquet(str(src / f"stage{i}")) for i in range(FILES)]
+    handle = deliveries.upsert_handler(table)
+
+    def merged(number):
+        return spark.read.parquet(f"{table}/merged/{deliveries.BATCH}={number}")
+
+    handle(parts[0], 0)
+    handle(parts[1].limit(3), 1)
+    # Few changes wait beside the merged copy; many are merged with it.
+    assert deliveries._last_mark(spark, table)[:2] == (0, 0)
+    handle(parts[1].unionByName(parts[2]), 2)
+    assert deliveries._last_mark(spark, table)[:2] == (1, 2)
+    # Stopped after the merge, so the batch comes again.
+    handle(parts[1].unionByName(parts[2]), 2)
+    # Stopped while a later copy was written: it has no mark, and is written anew.
+    df.limit(5).write.parquet(f"{table}/merged/{deliveries.BATCH}=3")
+    handle(parts[3], 3)
+    assert same(deliveries.current_view(spark, table), current_entries(df))
+    deliveries.merge_changes(spark, table)
+    number = deliveries._last_mark(spark, table)[0]
+    assert same(merged(number), current_entries(df))
+    deliveries.merge_changes(spark, table)
+    assert deliveries._last_mark(spark, table)[0] == number
+
+
 def test_validation_stream_routes_every_row_once(spark, deliveries_dir, tmp_path):
     base, df = interrupted_run(spark, deliveries_dir, tmp_path, "validate", "quarantine")
     passed, failed = split_entries(df)
