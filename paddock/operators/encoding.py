@@ -133,7 +133,7 @@ def _apply_large_together(df: DataFrame, codes: DataFrame, cols: Sequence[str],
     return out.select(*[F.col(f"_code_{c}").alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def label_encode(df: DataFrame, cols: Sequence[str], token: str = FILL_TOKEN, last: str | None = None) -> tuple[DataFrame, DataFrame]:
+def label_encode(df: DataFrame, cols: Sequence[str], token: str = FILL_TOKEN, last: str | None = None, row_key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit codes on ``df`` itself and apply them; returns ``(encoded, dictionary)``."""
     codes = fit_category_codes(df, cols, token)
-    return apply_codes(df, codes, cols, token, last=last), codes
+    return apply_codes(df, codes, cols, token, last=last, row_key=row_key), codes

@@ -92,8 +92,9 @@ def clean_entries(spark: SparkSession, folder: str) -> DataFrame:
 def label_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Each categorical text value replaced by its code among the column's sorted distinct values."""
     # The stored table is read twice (fit, then encode): a scan is cheaper than a copy.
-    df = entries(spark, folder)
-    encoded, _ = encoding.label_encode(df, CATEGORICAL_COLUMNS)
+    # Delivered rows repeat, so a row's place in its file tells it apart when large dictionaries are applied together.
+    df = entries(spark, folder).withColumn("place_in_file", F.struct("_metadata.file_path", "_metadata.row_index"))
+    encoded, _ = encoding.label_encode(df, CATEGORICAL_COLUMNS, row_key="place_in_file")
     return encoded.select("entry_id", "delivered_at", *CATEGORICAL_COLUMNS)
 
 

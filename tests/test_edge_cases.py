@@ -1,6 +1,7 @@
 """Hand-made edge cases of the operators, one small table each."""
 
 import datetime as dt
+from pathlib import Path
 import os
 
 import pytest
@@ -203,6 +204,16 @@ def test_clean_fails_on_bad_margin(spark):
         clean(entries(spark, [{"time_diff": "----"}]))[0].collect()
 
 
+@pytest.mark.parametrize("rows, parts", [(0, 7), (1, 7), (1, 1), (50, 7)])
+def test_every_csv_file_has_its_type_line(spark, tmp_path, rows, parts):
+    df = spark.range(0, rows, 1, parts).select("id", F.concat(F.lit("a, "), "id").alias("row")).where("id % 10 < 7")
+    target, _ = csv.write_typed_csv(df, "t", str(tmp_path), dt.datetime(2020, 1, 1, 0))
+    files = [f.read_text().splitlines() for f in Path(target).glob("*.csv")]
+    assert files and all(lines[:2] == ["id,row", "int64,object"] for lines in files)
+    assert sorted(int(line.split(",")[0]) for lines in files for line in lines[2:]) == [i for i in range(rows) if i % 10 < 7]
+    assert csv.read_typed_csv(spark, target).exceptAll(df).count() == 0
+
+
 def test_typed_csv_read_rejects_mixed_type_lines(spark, tmp_path):
     first = spark.createDataFrame([(1, "a")], "n bigint, s string")
     second = spark.createDataFrame([(None, "b")], "n bigint, s string")

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import folder
-from paddock.operators import history
+from paddock.operators import encoding, history
 from paddock.plans import cleaning, counts, training
 from paddock.plans import history as history_jobs
 
@@ -39,3 +39,14 @@ def test_hot_training_table_equals_window_table(spark, monkeypatch):
     assert hot.columns == normal.columns
     assert hot.count() == normal.count() > 0
     assert hot.exceptAll(normal).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_large_dictionaries_give_the_same_codes(spark, monkeypatch, tables):
+    normal = cleaning.label_encode(spark, folder(tables))
+    monkeypatch.setattr(encoding, "BROADCAST_CODES", 0)
+    monkeypatch.setattr(encoding, "INLINE_CODES", 0)
+    large = cleaning.label_encode(spark, folder(tables))
+    assert large.exceptAll(normal).count() == 0 and normal.exceptAll(large).count() == 0
+    # All twelve columns take two joins: one for the codes, one back to the rows.
+    assert large._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
