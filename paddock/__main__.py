@@ -9,6 +9,7 @@ settings of spark-submit apply; set ``spark.checkpoint.dir`` to a shared folder.
 from __future__ import annotations
 
 import argparse
+from inspect import isfunction, signature
 
 from pyspark.sql import SparkSession
 
@@ -16,20 +17,12 @@ from paddock.plans import cleaning, counts, derived, entries, export, history, m
 from paddock.streaming import jobs as stream_jobs
 
 MODULES = (entries, derived, cleaning, history, counts, profile, races, training, models, export, stream_jobs)
-# Helpers in those modules that are not jobs of (spark, folder).
-NOT_JOBS = {
-    "quarantine_entries", "prepare_entries", "categorical_columns", "clean", "checkpoint_counts",
-    "place_columns", "build_training_table", "column_role", "catalog_of", "training_schema_frame",
-    "append_day", "encode_prepared", "TableParameters", "fit_parameters", "read_export", "name_columns", "profile_outcomes", "count_complete",
-}
-
-
 def available_jobs() -> dict:
-    """Job name -> function(spark, folder), from the plan and stream modules."""
+    """Job name -> function, for every function of the plan and stream modules that takes ``(spark, folder)`` first."""
     out = {}
     for module in MODULES:
         for name, value in vars(module).items():
-            if callable(value) and getattr(value, "__module__", None) == module.__name__ and not name.startswith("_") and name not in NOT_JOBS:
+            if isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_") and list(signature(value).parameters)[:2] == ["spark", "folder"]:
                 out[name] = value
     return out
 

@@ -154,11 +154,11 @@ def feature_catalog(spark: SparkSession, folder: str) -> DataFrame:
     Only the table's plan is built to read its schema; no rows are computed
     beyond those the plan's fitted parameters need.
     """
-    rows = catalog_of(training_schema_frame(spark, folder))
+    rows = catalog_of(_schema_frame(spark, folder))
     return spark.createDataFrame(rows, "column_name string, type_name string, role string")
 
 
-def training_schema_frame(spark: SparkSession, folder: str) -> DataFrame:
+def _schema_frame(spark: SparkSession, folder: str) -> DataFrame:
     """A training-table plan with the same columns, fitted on no rows."""
     raw = entries(spark, folder)
     empty = raw.limit(0)

@@ -9,7 +9,7 @@ from paddock.__main__ import available_jobs, main
 def test_jobs_are_the_folder_jobs():
     jobs = available_jobs()
     assert {"training_table", "clean_entries", "entry_upsert_stream", "typed_csv_sink"} <= set(jobs)
-    assert not {"clean", "append_day", "build_training_table"} & set(jobs)
+    assert not {"clean", "append_day", "build_training_table", "predict_card", "rate_horses"} & set(jobs)
 
 
 def test_main_writes_the_result(spark, tmp_path):
