@@ -6,9 +6,11 @@ pairs are made inside the race and no horse is ever joined with all others.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import epoch_day
@@ -32,27 +34,32 @@ def with_totals(entries: DataFrame, totals: DataFrame, race: Sequence[str] = RAC
 def head_to_head(entries: DataFrame, race: Sequence[str] = RACE) -> DataFrame:
     """For each entry: opponents, those met on earlier days, the meetings, and who was ahead in them.
 
-    Each pair of runners is one row per race.  A running total over the pair's
-    earlier days gives its record, so a day's own results never count.
+    Each pair of runners is one narrow row per race, in which 128 bits of hash
+    stand for a horse's long name.  A running total over the pair's earlier days
+    gives its record, so a day's own results never count.  Only pairs that met
+    before are brought back to their entries.
     """
-    field = runners(entries, race).groupBy(*race).agg(F.collect_list(F.struct("horse_key", "rank")).alias("field"))
+    rows = entries.select("entry_id", *race, F.xxhash64("horse_key").alias("h1"), F.xxhash64(F.lit(1), "horse_key").alias("h2"), "rank").repartition(*race)
+    horse = F.struct("h1", "h2")
+    field = rows.groupBy(*race, "h1", "h2").agg(F.min("rank").alias("rank")).groupBy(*race).agg(F.collect_list(F.struct(horse.alias("horse"), "rank")).alias("field"))
     pairs = field.select(*race, "field", F.explode("field").alias("a")).select(
-        *race, "a", F.explode(F.filter("field", lambda x: x["horse_key"] > F.col("a.horse_key"))).alias("b"))
-    earlier = Window.partitionBy("a.horse_key", "b.horse_key").orderBy(epoch_day("date")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def before(x: Column) -> Column:
-        return F.coalesce(F.sum(x.cast("bigint")).over(earlier), F.lit(0))
-
+        *race, "a", F.explode(F.filter("field", lambda x: x["horse"] > F.col("a.horse"))).alias("b")).select(
+        *race, F.col("a.horse.h1").alias("a1"), F.col("a.horse.h2").alias("a2"), F.col("b.horse.h1").alias("b1"), F.col("b.horse.h2").alias("b2"),
+        F.signum(F.col("b.rank") - F.col("a.rank")).cast("tinyint").alias("lead"))
+    earlier = Window.partitionBy("a1", "a2", "b1", "b2").orderBy(epoch_day("date")).rangeBetween(Window.unboundedPreceding, -1)
     record = pairs.select(
-        *race, F.col("a.horse_key").alias("a"), F.col("b.horse_key").alias("b"), before(F.lit(1)).alias("meetings"),
-        before(F.col("a.rank") < F.col("b.rank")).alias("a_ahead"), before(F.col("a.rank") > F.col("b.rank")).alias("b_ahead"))
-    sides = record.select(*race, "meetings", F.explode(F.array(
-        F.struct(F.col("a").alias("horse_key"), F.col("a_ahead").alias("ahead"), F.col("b_ahead").alias("behind")),
-        F.struct(F.col("b").alias("horse_key"), F.col("b_ahead").alias("ahead"), F.col("a_ahead").alias("behind")))).alias("side"))
-    totals = sides.groupBy(*race, F.col("side.horse_key").alias("horse_key")).agg(
-        F.count(F.lit(1)).alias("opponents"), F.count_if(F.col("meetings") > 0).alias("opponents_met"), F.sum("meetings").alias("meetings"),
-        F.sum("side.ahead").alias("times_ahead"), F.sum("side.behind").alias("times_behind"))
-    return with_totals(entries, totals, race)
+        *race, "a1", "a2", "b1", "b2", F.count(F.lit(1)).over(earlier).alias("meetings"),
+        F.count_if(F.col("lead") > 0).over(earlier).alias("a_ahead"), F.count_if(F.col("lead") < 0).over(earlier).alias("b_ahead")).where("meetings > 0")
+    sides = record.select(*race, "meetings", F.inline(F.array(
+        F.struct(F.col("a1").alias("h1"), F.col("a2").alias("h2"), F.col("a_ahead").alias("ahead"), F.col("b_ahead").alias("behind")),
+        F.struct(F.col("b1").alias("h1"), F.col("b2").alias("h2"), F.col("b_ahead").alias("ahead"), F.col("a_ahead").alias("behind")))))
+    totals = sides.groupBy(*race, "h1", "h2").agg(
+        F.count(F.lit(1)).alias("opponents_met"), F.sum("meetings").alias("meetings"), F.sum("ahead").alias("times_ahead"), F.sum("behind").alias("times_behind"))
+    # A race that lacks a part of its key is no known race, so nobody is known to run in it.
+    known = reduce(and_, (F.col(c).isNotNull() for c in race))
+    others = F.when(known, F.size(F.collect_set(horse).over(Window.partitionBy(*race))) - 1)
+    joined = rows.select("entry_id", *race, "h1", "h2", others.alias("opponents")).join(totals, [*race, "h1", "h2"], "left")
+    return joined.select("entry_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("opponents", "opponents_met", "meetings", "times_ahead", "times_behind")])
 
 
 def competitor_wins(entries: DataFrame, race: Sequence[str] = RACE, days: int = FORM_DAYS) -> DataFrame:

@@ -30,6 +30,13 @@ def test_head_to_head_counts_earlier_days_only(spark):
     assert found[9] == (0, 0, 0, 0, 0)
 
 
+def test_pairs_of_runners_are_moved_without_their_names(spark):
+    rows = keyed(runs(spark, (0, {"a": 1, "b": 2}), (5, {"a": 3, "b": 3})), loose_horse_key())
+    plan = rivals.head_to_head(rows)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert moved and not any("horse_key" in line for line in moved)
+
+
 def test_complete_races(spark):
     # "a2" is a second entry of horse a in the same race; entries 5 and 8 don't reach the training table.
     rows = runs(spark, (0, {"a": 1, "b": 1, "c": 3}), (3, {"a": 2, "b": 1, "c": None}), (6, {"a": 4, "a2": 1, "b": 2}))
