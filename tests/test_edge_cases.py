@@ -238,3 +238,15 @@ def test_large_dictionaries_together_equal_one_by_one(spark, monkeypatch):
     together = encoding.apply_codes(df, codes, cols, broadcast_limit=0, row_key="entry_id")
     assert together.columns == one_by_one.columns
     assert together.exceptAll(one_by_one).count() == 0 and one_by_one.exceptAll(together).count() == 0
+
+
+def test_entries_with_one_version_stay_where_they_are(spark):
+    rows = entries(spark, [{"entry_id": 1}, {"entry_id": 2, "jockey": "old"}, {"entry_id": 2, "jockey": "new", "delivered_at": dt.datetime(2020, 1, 1)}, {"entry_id": 3}, {"entry_id": 3}])
+    found = versions.current_entries(rows)
+    assert values(found, "jockey") == ["j", "new", "j"]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan.split("Window")[0]
+    assert [r.entry_id for r in versions.latest_of_stored(rows, limit=1).orderBy("entry_id").collect()] == [1, 2, 3]
+    assert "Window" not in versions.current_entries(rows.where("entry_id = 1"))._jdf.queryExecution().optimizedPlan().toString()
+    missing = spark.createDataFrame([(None, 1), (None, 2), (5, 1)], "k long, v int")
+    assert sorted((r.k or 0, r.v) for r in versions.latest_of_stored(missing, ["k"], "v").collect()) == [(0, 2), (5, 1)]
