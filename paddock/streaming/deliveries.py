@@ -35,7 +35,7 @@ from paddock.functions.dates import CENTURY, race_date
 from paddock.functions.keys import horse_key
 from paddock.operators import history, rolling
 from paddock.operators.validation import split_entries
-from paddock.operators.versions import latest_versions
+from paddock.operators.versions import latest_of_stored, latest_versions
 from paddock.racing import FILL_TOKEN, HORIZONS
 from paddock.sources.tables import RACE_ENTRY_SCHEMA
 
@@ -71,7 +71,7 @@ def batch_view(spark: SparkSession, table: str, schema: T.StructType) -> DataFra
 
 def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The row of each key from its latest batch."""
-    return latest_versions(rows, keys, BATCH).drop(BATCH)
+    return latest_of_stored(rows, keys, BATCH).drop(BATCH)
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
@@ -104,7 +104,7 @@ def _changes(spark: SparkSession, table: str, upto: int) -> DataFrame:
 def _write_merged(rows: DataFrame, table: str, number: int, upto: int) -> None:
     """Write a merged copy, then its mark: without the mark nothing reads the copy."""
     spark = rows.sparkSession
-    write_batch(latest_versions(rows, ["entry_id"], "delivered_at"), f"{table}/merged", number)
+    write_batch(latest_of_stored(rows), f"{table}/merged", number)
     count = spark.read.schema(RACE_ENTRY_SCHEMA).parquet(f"{table}/merged/{BATCH}={number}").count()
     write_batch(spark.createDataFrame([(upto, count)], MARK_SCHEMA), f"{table}/marks", number)
 
@@ -119,7 +119,7 @@ def _held_versions(spark: SparkSession, table: str) -> DataFrame:
 
 def current_view(spark: SparkSession, table: str) -> DataFrame:
     """The latest delivered version of each entry in an upsert table."""
-    return latest_versions(_held_versions(spark, table), ["entry_id"], "delivered_at")
+    return latest_of_stored(_held_versions(spark, table))
 
 
 def merge_changes(spark: SparkSession, table: str) -> None:
@@ -146,7 +146,7 @@ def upsert_handler(table: str) -> Callable[[DataFrame, int], None]:
             # The first batch, or one that was merged just before a stop: merging it again changes nothing.
             _write_merged(_held_versions(spark, table).unionByName(batch), table, number + 1, max(batch_id, upto))
             return
-        write_batch(latest_versions(batch, ["entry_id"], "delivered_at"), f"{table}/changes", batch_id)
+        write_batch(latest_of_stored(batch), f"{table}/changes", batch_id)
         if _changes(spark, table, upto).count() >= rows:
             _write_merged(_held_versions(spark, table), table, number + 1, batch_id)
 
