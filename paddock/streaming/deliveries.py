@@ -163,10 +163,10 @@ def upsert_entries(stream: DataFrame, table: str, checkpoint: str, available_now
 
 def validation_handler(quarantine: str, clean: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        passed, failed = split_entries(batch.persist())
+        # The files are read once for each table: a copy in memory would be many times their size.
+        passed, failed = split_entries(batch)
         write_batch(failed, quarantine, batch_id)
         write_batch(passed, clean, batch_id)
-        batch.unpersist()
 
     return handle
 
