@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.models import features, winner
+from paddock.models import features, strength, winner
 from paddock.operators import rivals
 from paddock.plans import races
 from paddock.plans.models import predict_card
@@ -146,3 +146,12 @@ def test_strengths_solve_their_equations(spark):
     assert max(abs(ahead[h] - log[h] - expected[h]) for h in found) < 1e-3
     assert found["x"].strength == 1 and found["z"].strength > found["a"].strength
     assert races.rate_horses(runs(spark, *days).limit(0)).count() == 0
+
+
+def test_strengths_do_not_depend_on_the_blocks(spark, monkeypatch):
+    rows = runs(spark, (0, {"a": 1, "b": 2, "c": 3}), (1, {"b": 1, "d": 2}), (2, {"d": 1, "a": 2, "e": None}), (3, {"e": 2, "c": 1}))
+    one = {r.horse_name: tuple(r) for r in races.rate_horses(rows).collect()}
+    monkeypatch.setattr(strength, "BLOCK_RUNNERS", 3)
+    several = {r.horse_name: tuple(r) for r in races.rate_horses(rows).collect()}
+    assert set(one) == set(several) == set("abcde")
+    assert all(one[h][:-1] == several[h][:-1] and one[h][-1] == pytest.approx(several[h][-1], rel=1e-6) for h in one)
