@@ -25,6 +25,18 @@ def test_append_day_equals_the_full_table_on_that_day(spark):
     assert appended.exceptAll(full.select(*appended.columns)).count() == 0
 
 
+def test_an_append_does_not_move_the_earlier_rows(spark, monkeypatch):
+    rows = entries(spark, [{**on_day(day), "horse_name": horse} for day, horse in ((0, "a"), (10, "b"), (700, "b"), (800, "a"))])
+    seen = []
+    monkeypatch.setattr(training, "build_training_table", lambda rows, *others, **named: seen.append(rows) or rows)
+    new = rows.where("entry_id = 4")
+    assert [r.entry_id for r in training.append_day(rows.where("entry_id < 4"), new, None, 5, None).collect()] == [4]
+    # Horse b's old race can't reach the new row; its last one may, through its jockey.
+    assert sorted(r.entry_id for r in seen[0].collect()) == [1, 3, 4]
+    joins = [line for line in seen[0]._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and all("broadcast" in line for line in joins)
+
+
 def test_a_table_extended_by_days_has_one_set_of_codes(spark):
     path = folder("sf0.001")
     rows = current(spark, path)
