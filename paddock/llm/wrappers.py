@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import html as entities
 import re
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -51,7 +52,7 @@ PARTS = frozenset(("area", "bar", "block", "bottom", "box", "button", "buttons",
 COMMENTS = frozenset(("comment", "comments", "disqus", "replies"))  # purposes that an article inside doesn't change
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 DEEPEST = 100  # levels of the tree; elements below are laid side by side
-LONGEST = 40_000  # pairs of children that are all tried; longer lists are paired by shape
+LONGEST = 40_000  # pairs of children that are all tried one by one; in longer lists each pair of shapes is
 SAME = 0.9
 FEWEST_PAGES = 5
 COPY = 0.8  # share of the text from which a page is a copy of another
@@ -162,20 +163,47 @@ def shape_of(node: Node) -> int:
     return node.shape
 
 
-def _pair_by_shape(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
-    """Children of the same shape in order, each with the next one free."""
-    places: dict[int, list[int]] = {}
-    for j, y in enumerate(b):
-        places.setdefault(shape_of(y), []).append(j)
-    found, last = [], -1
-    for x in a:
-        own = places.get(shape_of(x), [])
-        k = bisect_right(own, last)
-        # A partner far ahead would leave everything before it alone.
-        if k < len(own) and own[k] - last <= max(10, len(b) // 10):
-            last = own[k]
-            found.append((x, b[last]))
-    return found
+def _pair_long_lists(a: list[Node], b: list[Node]) -> tuple[int, list[tuple[Node, Node]]]:
+    """The pairs of children that :func:`match_trees` would choose, last first, and their number of nodes.
+
+    Children that are built alike match equally well, so each pair of shapes is
+    tried once.  Only some rows of the table of scores are kept; those between
+    are computed again on the way back.
+    """
+    kinds: dict[int, Node] = {}
+    for y in b:
+        kinds.setdefault(shape_of(y), y)
+    numbers = {shape: k for k, shape in enumerate(kinds)}
+    places = np.array([numbers[shape_of(y)] for y in b])
+    tried: dict[int, np.ndarray] = {}
+
+    def after(row: np.ndarray, x: Node) -> np.ndarray:
+        if shape_of(x) not in tried:
+            tried[shape_of(x)] = np.array([match_trees(x, y)[0] for y in kinds.values()], np.int32)
+        best = np.maximum(row[1:], row[:-1] + tried[shape_of(x)][places])
+        return np.concatenate([row[:1], np.maximum.accumulate(best)])
+
+    every = isqrt(len(a)) + 1
+    row, kept = np.zeros(len(b) + 1, np.int32), []
+    for i, x in enumerate(a):
+        if i % every == 0:
+            kept.append(row)
+        row = after(row, x)
+    total, j, found = int(row[-1]), len(b), []
+    for k in range(len(kept) - 1, -1, -1):
+        rows = [kept[k]]
+        for x in a[k * every:(k + 1) * every]:
+            rows.append(after(rows[-1], x))
+        i = len(rows) - 1
+        while i and j:
+            if rows[i][j] == rows[i - 1][j]:
+                i -= 1
+            elif rows[i][j] == rows[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                found.append((a[k * every + i], b[j]))
+    return total, found
 
 
 def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
@@ -185,8 +213,8 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     if a.tag == "#text":
         return 1, [(a, b)]
     if len(a.children) * len(b.children) > LONGEST:
-        matched = [match_trees(x, y) for x, y in _pair_by_shape(a.children, b.children)]
-        return 1 + sum(n for n, _ in matched), [p for _, pairs in matched for p in pairs]
+        total, chosen = _pair_long_lists(a.children, b.children)
+        return 1 + total, [p for x, y in chosen for p in match_trees(x, y)[1]]
     inner = {}
     score = [[0] * (len(b.children) + 1)]
     for i, x in enumerate(a.children):

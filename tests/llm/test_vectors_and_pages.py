@@ -131,3 +131,24 @@ def test_template_places_are_dropped_inside_articles(spark):
     pages = [(i, f"http://h.example/{i}", page(f"<nav>Menu</nav><article><p>Follow us</p><div><h1>Story {i}</h1><p>Body {i} of many</p></div></article>")) for i in range(12)]
     found = {r.page_id: r.text for r in wrappers.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Story {i}\n\nBody {i} of many" for i in range(12)}
+
+
+def test_long_lists_are_matched_like_short_ones(monkeypatch):
+    from random import Random
+
+    from paddock.llm import wrappers
+
+    draw = Random(5)
+
+    def page(n):
+        # Made-up blocks of a few kinds.
+        return wrappers.parse("".join(draw.choice(["<p>a</p>", "<div><p>b</p><p>c</p></div>", "<div><h2>d</h2></div>", "<ul><li>e<li>f</ul>"]) for _ in range(n)))
+
+    for _ in range(60):
+        a, b = page(draw.randrange(1, 25)), page(draw.randrange(1, 25))
+        found = []
+        for longest in (40_000, 0):
+            monkeypatch.setattr(wrappers, "LONGEST", longest)
+            nodes, pairs = wrappers.match_trees(a, b)
+            found.append((nodes, {(id(x), id(y)) for x, y in pairs}))
+        assert found[0] == found[1]
