@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from paddock import session
 from paddock.functions import codes, dates, keys
 from paddock.operators import columns, encoding, filters, history, rolling, versions
 from paddock.plans.cleaning import clean
@@ -250,3 +251,13 @@ def test_entries_with_one_version_stay_where_they_are(spark):
     assert "Window" not in versions.current_entries(rows.where("entry_id = 1"))._jdf.queryExecution().optimizedPlan().toString()
     missing = spark.createDataFrame([(None, 1), (None, 2), (5, 1)], "k long, v int")
     assert sorted((r.k or 0, r.v) for r in versions.latest_of_stored(missing, ["k"], "v").collect()) == [(0, 2), (5, 1)]
+
+
+def test_stored_rows_are_read_by_column(spark):
+    rows = entries(spark, [{"jockey": "k"}, {"jockey": None}])
+    for df in (rows, rows.limit(0)):
+        copy = session.store(df)
+        assert copy.schema == df.schema and copy.exceptAll(df).count() == df.exceptAll(copy).count() == 0
+    cleaned = clean(rows)[0].select("entry_id")
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet [entry_id" in plan
