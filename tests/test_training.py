@@ -8,6 +8,7 @@ from paddock.operators.encoding import fit_category_codes, saved_codes
 from paddock.plans import training
 from paddock.plans.cleaning import categorical_columns, prepare_entries
 from paddock.plans.common import current
+from paddock.racing import HISTORY_DEPTH
 from paddock.session import materialize
 from paddock.sources.tables import category_codes
 from rows import entries, on_day
@@ -48,6 +49,20 @@ def test_a_table_extended_by_days_has_one_set_of_codes(spark):
     assert extended.exceptAll(whole.select(*extended.columns)).count() == 0
 
 
+def test_every_earlier_race_is_fetched_once_on_one_sort(spark):
+    table = training.build_training_table(entries(spark, [on_day(0), on_day(400), on_day(500)]), cap=5)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("lag(") == HISTORY_DEPTH
+    assert sum("Sort [_text_horse_name" in line for line in plan.splitlines()) == 1
+
+
+def test_horse_counts_leave_out_entries_beyond_the_cap(spark):
+    rows = entries(spark, [{**on_day(day), "rank": 1} for day in (0, 400, 420, 440)])
+    table = training.build_training_table(rows, cap=2, warmup_days=-1).orderBy("entry_id")
+    # The entry before the cap is still the previous race of the first one kept.
+    assert [(r.entry_id, r.horse_rank1_last90D, r.p_days_0, r.p_days_1) for r in table.collect()] == [(3, 0, 20, 400), (4, 1, 20, 20)]
+
+
 def test_catalog_roles(spark):
     roles = {r["column_name"]: r["role"] for r in training.feature_catalog(spark, folder("sf0.001")).collect()}
     assert roles["rank"] == "label"
