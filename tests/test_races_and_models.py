@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import pathlib
 import random
 
 import pytest
@@ -12,6 +13,7 @@ from paddock.operators import rivals
 from paddock.plans import races
 from paddock.plans.models import predict_card
 from paddock.plans.common import keyed, loose_horse_key
+from paddock.session import checkpoint_root
 from rows import entries, on_day
 
 
@@ -93,6 +95,14 @@ def test_winner_model_learns_and_gives_whole_chances(spark):
     assert [r.races for r in lost] == [60] and lost[0].log_loss_added > 0.2
 
 
+def test_fitting_a_model_writes_nothing_down(spark):
+    rows = winner.model_rows(table(spark, 20))
+    kept = pathlib.Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(kept.rglob("*"))
+    assert winner.fit_winner_model(rows).weights
+    assert set(kept.rglob("*")) == before
+
+
 def test_a_table_without_winners_gives_even_chances(spark):
     rows = winner.model_rows(table(spark, 3).withColumn("rank", F.lit(None).cast("int")))
     assert {round(r.chance, 9) for r in winner.fit_winner_model(rows).chances(rows).collect()} == {round(1 / 6, 9)}
