@@ -26,17 +26,18 @@ from __future__ import annotations
 import datetime as _dt
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paddock.functions.dates import CENTURY, race_date
+from paddock.functions.dates import CENTURY, epoch_day, race_date
 from paddock.functions.keys import horse_key
 from paddock.operators import history, rolling
 from paddock.operators.validation import split_entries
 from paddock.operators.versions import latest_of_stored, latest_versions
 from paddock.racing import FILL_TOKEN, HORIZONS
+from paddock.session import store
 from paddock.sources.tables import RACE_ENTRY_SCHEMA
 
 BATCH = "batch_id"
@@ -184,7 +185,7 @@ def _horse(df: DataFrame) -> DataFrame:
 
 
 def touched(batch: DataFrame, held: DataFrame, cols: list[str]) -> DataFrame:
-    """Key values of a batch's rows and of the versions they may replace."""
+    """Key values of a batch's rows and of the versions in ``held``, from earlier batches, that they may replace."""
     ids = batch.select("entry_id").distinct()
     before = held.join(ids, "entry_id", "left_semi").select(*cols)
     return batch.select(*cols).unionByName(before).distinct()
@@ -223,6 +224,18 @@ def horse_counts_handler(log: str, results: str) -> Callable[[DataFrame, int], N
     return handle
 
 
+def reached_days(totals: DataFrame, days: DataFrame, horizon: int) -> DataFrame:
+    """``totals`` (one row per pair and day) with ``reached``: true from a day in ``days`` up to ``horizon - 1`` days later.
+
+    Days of a pair without totals are added, with nulls: they too reach later ones.
+    """
+    marked = totals.unionByName(days.select(*PAIR, "date", F.lit(True).alias("touched")), allowMissingColumns=True)
+    sums = [c for c in totals.columns if c not in (*PAIR, "date")]
+    each = marked.groupBy(*PAIR, "date").agg(*[F.sum(c).alias(c) for c in sums], F.max("touched").alias("touched"))
+    last = F.max(F.when(F.col("touched"), F.col("date"))).over(Window.partitionBy(*PAIR).orderBy(epoch_day("date")))
+    return each.select(*totals.columns, F.coalesce(F.datediff("date", last) < horizon, F.lit(False)).alias("reached"))
+
+
 def jockey_counts_handler(log: str, results: str) -> Callable[[DataFrame, int], None]:
     horizon = max(HORIZONS)
 
@@ -230,9 +243,9 @@ def jockey_counts_handler(log: str, results: str) -> Callable[[DataFrame, int],
         spark = batch.sparkSession
         # The log is partitioned by race year, so the date window below prunes folders.
         write_batch(batch, log, batch_id, ["year"])
-        versions = batch_view(spark, log, RACE_ENTRY_SCHEMA).drop(BATCH).withColumn("date", race_date())
+        versions = batch_view(spark, log, RACE_ENTRY_SCHEMA).withColumn("date", race_date())
         mine = spark.read.parquet(f"{log.rstrip('/')}/{BATCH}={batch_id}").withColumn("date", race_date())
-        days = touched(mine, versions, [*PAIR, "date"])
+        days = store(touched(mine, versions.where(F.col(BATCH) < batch_id), [*PAIR, "date"]))
         lo, hi = days.agg(F.min("date"), F.max("date")).first()
         if lo is None:
             return
@@ -240,14 +253,10 @@ def jockey_counts_handler(log: str, results: str) -> Callable[[DataFrame, int],
         first = lo - _dt.timedelta(days=horizon - 1)
         last = hi + _dt.timedelta(days=horizon - 1)
         window = F.col("year").between(first.year - CENTURY, last.year - CENTURY) & F.col("date").between(F.lit(first), F.lit(last))
-        pairs = days.select(*PAIR).distinct()
-        cur = current_of(versions, pairs, PAIR, window)
-        # Entries whose counts a touched day can change: that day up to the longest horizon after it.
-        reach = days.select(*PAIR, F.explode(F.sequence(F.col("date"), F.date_add(F.col("date"), horizon - 1))).alias("date")).distinct()
-        impacted = cur.join(reach, [*PAIR, "date"], "left_semi")
-        totals = rolling.daily_totals(cur, PAIR, "date")
-        feats = rolling.day_count_features(totals, PAIR, "date", prefix="jockey_field")
-        out = rolling.attach_by_key(impacted.select("entry_id", *PAIR, "date"), feats, [*PAIR, "date"])
+        cur = store(current_of(versions, days.select(*PAIR).distinct(), PAIR, window).select("entry_id", *PAIR, "date", "rank"))
+        totals = reached_days(rolling.daily_totals(cur, PAIR, "date"), days, horizon)
+        feats = rolling.day_count_features(totals, PAIR, "date", prefix="jockey_field", keep=["reached"]).where("reached")
+        out = rolling.attach_by_key(cur.select("entry_id", *PAIR, "date"), feats, [*PAIR, "date"]).where("reached")
         names = [rolling.count_name("jockey_field", r, n) for r in (1, 2, 3) for n in HORIZONS]
         write_batch(out.select("entry_id", *PAIR, "date", *names), results, batch_id)
 

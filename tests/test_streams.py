@@ -119,3 +119,14 @@ def test_jockey_form_stream_equals_batch(spark, deliveries_dir, tmp_path):
     cur = current_entries(df).withColumn("date", race_date()).select("entry_id", "jockey", "field", "date", "rank")
     expected = rolling.pair_outcome_counts(cur, ["jockey", "field"], "date").drop("rank")
     assert same(deliveries.form_view(spark, f"{base}/results", "jockey"), expected)
+
+
+def test_a_touched_day_reaches_later_days_without_a_row_for_each(spark):
+    day = F.to_date("date").alias("date")
+    totals = spark.createDataFrame([("a", "f", "2019-01-01", 1), ("a", "f", "2019-01-12", 0), ("a", "f", "2019-01-13", 1), ("b", "f", "2019-01-12", 1)],
+                                   "jockey string, field string, date string, rank_1 long").select("jockey", "field", day, "rank_1")
+    # Nobody rides on the touched day itself any more.
+    days = spark.createDataFrame([("a", "f", "2019-01-03")], "jockey string, field string, date string").select("jockey", "field", day)
+    found = deliveries.reached_days(totals, days, 10).orderBy("jockey", "date").collect()
+    assert [(r.jockey, r.date.day, r.rank_1, r.reached) for r in found] == [
+        ("a", 1, 1, False), ("a", 3, None, True), ("a", 12, 0, True), ("a", 13, 1, False), ("b", 12, 1, False)]
