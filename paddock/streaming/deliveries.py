@@ -42,6 +42,7 @@ from paddock.sources.tables import RACE_ENTRY_SCHEMA
 
 BATCH = "batch_id"
 PAIR = ["jockey", "field"]
+HORSE = ["horse_1", "horse_2"]
 
 
 def delivery_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
@@ -181,7 +182,9 @@ def validate_stream(stream: DataFrame, quarantine: str, clean: str, checkpoint:
 
 
 def _horse(df: DataFrame) -> DataFrame:
-    return df.withColumn("horse_key", horse_key(FILL_TOKEN)).withColumn("date", race_date())
+    """Rows with their date and ``HORSE``: 128 bits of hash stand for the long horse key wherever rows are moved."""
+    key = horse_key(FILL_TOKEN)
+    return df.withColumns({"horse_1": F.xxhash64(key), "horse_2": F.xxhash64(F.lit(1), key), "date": race_date()})
 
 
 def touched(batch: DataFrame, held: DataFrame, cols: list[str]) -> DataFrame:
@@ -209,16 +212,15 @@ def horse_counts_handler(log: str, results: str) -> Callable[[DataFrame, int], N
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(batch, log, batch_id)
-        versions = _horse(batch_view(spark, log, RACE_ENTRY_SCHEMA).drop(BATCH))
+        versions = _horse(batch_view(spark, log, RACE_ENTRY_SCHEMA))
         mine = _horse(spark.read.parquet(f"{log.rstrip('/')}/{BATCH}={batch_id}"))
-        horses = touched(mine, versions, ["horse_key"])
-        cur = current_of(versions, horses, ["horse_key"])
-        if history.is_hot(cur, ["horse_key"]):
-            names = [rolling.count_name("horse", r, n) for r in (1, 2, 3) for n in HORIZONS]
-            rows = cur.select("entry_id", "horse_key", "date", "rank")
-            counts = rolling.pair_outcome_counts(rows, ["horse_key"], "date", prefix="horse").select("entry_id", *names)
+        horses = touched(mine, versions.where(F.col(BATCH) < batch_id), HORSE)
+        rows = store(current_of(versions, horses, HORSE).select("entry_id", *HORSE, "date", "rank"))
+        names = [rolling.count_name("horse", r, n) for r in (1, 2, 3) for n in HORIZONS]
+        if history.is_hot(rows, HORSE):
+            counts = rolling.pair_outcome_counts(rows, HORSE, "date", prefix="horse").select("entry_id", *names)
         else:
-            counts = cur.select("entry_id", *rolling.outcome_count_columns(["horse_key"], "date", "rank", prefix="horse"))
+            counts = rows.select("entry_id", *rolling.outcome_count_columns(HORSE, "date", "rank", prefix="horse"))
         write_batch(counts, results, batch_id)
 
     return handle

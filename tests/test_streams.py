@@ -130,3 +130,10 @@ def test_a_touched_day_reaches_later_days_without_a_row_for_each(spark):
     found = deliveries.reached_days(totals, days, 10).orderBy("jockey", "date").collect()
     assert [(r.jockey, r.date.day, r.rank_1, r.reached) for r in found] == [
         ("a", 1, 1, False), ("a", 3, None, True), ("a", 12, 0, True), ("a", 13, 1, False), ("b", 12, 1, False)]
+
+
+def test_horses_are_told_apart_by_numbers_in_stream_batches(spark):
+    parts = "horse_name string, producer_name string, horse_father string, horse_mother string, year int, month int, day int"
+    rows = spark.createDataFrame([("a", "p", "f", "m", 19, 1, 1), ("a", "p", "f", "m", 19, 1, 2), ("a", None, "f", "m", 19, 1, 2)], parts)
+    keys = deliveries._horse(rows).select(*deliveries.HORSE)
+    assert {t for _, t in keys.dtypes} == {"bigint"} and keys.distinct().count() == 2
