@@ -80,6 +80,30 @@ def test_fills_are_fitted_medians_and_marked(spark):
         (1, 1.0, 0.0, ["b"]), (2, 3.0, 0.0, ["b"]), (3, 9.0, 0.0, ["b"]), (4, 3.0, 5.0, ["a"])]
 
 
+def test_correlations_take_one_pass_and_no_race_is_cut(spark):
+    rows = table(spark, 50, 7).select("race_key", (F.col("rank") == 1).alias("won"), F.coalesce("p_rank_0", F.lit(5)).alias("a"), F.col("p_pci_0").alias("b"), (F.col("dist") + F.length("race_key") / 7).alias("c"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    frame = rows.toPandas()
+    near = frame[["a", "b"]] - frame.groupby("race_key")[["a", "b"]].transform("mean")
+    wanted = near.assign(won=frame.won.astype(float))[["won", "a", "b"]].corr().to_numpy()
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")  # less than a race
+    try:
+        found, n = features.correlations(rows.mapInArrow(counted, rows.schema), ["a", "b", "c"])
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert n == read.value == 350
+    assert abs(found[:3, :3] - wanted).max() < 1e-9
+    assert math.isnan(found[0, 3]) and math.isnan(found[3, 3])
+    assert features.correlations(rows.limit(0), ["a"])[1] == 0
+
+
 def test_winner_model_learns_and_gives_whole_chances(spark):
     rows = winner.model_rows(table(spark))
     model = winner.fit_winner_model(rows.where("date < '2016-02-10'"))
