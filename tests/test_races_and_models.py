@@ -47,6 +47,13 @@ def test_complete_races(spark):
     assert found == {0: (3, 3, 3, 2, 3, 2, True), 3: (3, 3, 2, 1, 1, 0, False), 6: (3, 2, 2, 1, 2, 0, False)}
 
 
+def test_complete_races_are_counted_without_moving_names(spark):
+    rows = keyed(runs(spark, (0, {"a": 1, "b": 2})), loose_horse_key())
+    plan = races.count_complete(rows, rows.select("entry_id"))._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert moved and not any("horse_key" in line for line in moved)
+
+
 def table(spark, n=60, field=6):
     """Made-up training rows: the runner with the lowest last rank wins three races in four."""
     draw, rows = random.Random(2), []

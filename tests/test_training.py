@@ -94,3 +94,12 @@ def test_training_values_of_two_horses(spark):
     names = ("horse_rank1_last90D", "horse_rank1_last180D", "jockey_field_rank1_last270D", "jockey_field_rank2_last90D", "jockey_field_rank3_last180D")
     assert {i: [r[n] for n in names] for i, r in found.items()} == {
         4: [0, 0, 0, 1, 0], 5: [0, 0, 0, 0, 0], 6: [0, 1, 1, 0, 0], 9: [0, 0, 0, 0, 1]}
+
+
+def test_ids_alone_are_those_of_the_whole_table(spark, monkeypatch):
+    rows = entries(spark, [{**on_day(40 * k), "horse_name": "abc"[k % 3 if k < 12 else 0]} for k in range(24)])
+    whole = [r.entry_id for r in training.build_training_table(rows, warmup_days=100).orderBy("entry_id").collect()]
+    monkeypatch.delattr(training, "encode_prepared")  # no codes are fitted for the ids
+    ids = training.build_training_table(rows, warmup_days=100, ids_only=True)
+    assert ids.columns == ["entry_id"] and 0 < len(whole) < 21
+    assert [r.entry_id for r in ids.orderBy("entry_id").collect()] == whole
