@@ -80,6 +80,14 @@ def test_analysis_equals_a_plain_count(spark):
     assert tuple(found["p_jockey_0"])[3:] == tuple(found["p_time_3"])[3:] == (None, None, None)
 
 
+def test_analysis_makes_no_row_for_a_cell(spark):
+    rows = table(spark, 4)
+    plan = features.value_counts(rows, ["p_rank_0", "dist"])._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+    found = {(r.column_name, r.value): (r.rows, r.n, r.won) for r in features.value_counts(rows.withColumn("rank", F.when(F.col("entry_id") > 0, F.col("rank"))), ["dist", "p_time_3"]).collect()}
+    assert found == {("dist", 1600.0): (24, 23, found["dist", 1600.0][2]), ("p_time_3", None): (24, 23, found["dist", 1600.0][2])}
+
+
 def test_fills_are_fitted_medians_and_marked(spark):
     rows = spark.createDataFrame([(1, 1.0, None), (2, 3.0, None), (3, 9.0, None), (4, None, 5)], "entry_id long, a double, b int")
     fills = features.fit_fills(rows.where("entry_id < 4"), ["a", "b"])
