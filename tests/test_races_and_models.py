@@ -95,6 +95,12 @@ def test_fills_are_fitted_medians_and_marked(spark):
         (1, 1.0, 0.0, ["b"]), (2, 3.0, 0.0, ["b"]), (3, 9.0, 0.0, ["b"]), (4, 3.0, 5.0, ["a"])]
 
 
+def test_gaps_are_listed_by_compiled_code(spark):
+    rows = spark.range(1).select("id", F.lit(None).cast("int").alias("a"))
+    done = features.apply_fills(rows, spark.createDataFrame([("a", 1.0)], "column_name string, value double"))
+    assert "lambda" not in done._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_correlations_take_one_pass_and_no_race_is_cut(spark):
     rows = table(spark, 50, 7).select("race_key", (F.col("rank") == 1).alias("won"), F.coalesce("p_rank_0", F.lit(5)).alias("a"), F.col("p_pci_0").alias("b"), (F.col("dist") + F.length("race_key") / 7).alias("c"))
     read = spark.sparkContext.accumulator(0)
